@@ -516,3 +516,39 @@ def approx_score_quantiles_by_channel(spark: SparkSession, data_dir: str) -> Dat
     per = m.groupBy(channel_key().alias("channel")).agg(
         F.percentile_approx(F.col("sentiment_score").cast("double"), qs, 10000).alias("scores"))
     return per.select("channel", F.inline(F.arrays_zip(qs.alias("q"), F.col("scores").alias("score"))))
+
+
+# ---------------------------------------------------------------------------------------
+# All six charts in one run
+
+DASHBOARD_CHARTS = {
+    "sentiment_heatmap": sentiment_heatmap,
+    "score_counts": score_counts,
+    "cumulative_user_messages": cumulative_user_messages,
+    "top_keywords": top_keywords,
+    "top_chatters": top_chatters,
+    "cumulative_scored_10m": cumulative_scored_10m,
+}
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the six community-health chart tables from the document store in one run.
+
+    The store is deduplicated once and written as a table (which also cuts the lineage), every
+    chart is computed from that table and written under `<out>/charts/<chart>`. Returns one
+    row per chart: chart, rows, path.
+    """
+    from chatpulse.session import work_dir
+
+    ensure_utc(spark)
+    out = out_dir or work_dir(spark, "dashboard")
+    clean = f"{out}/store"
+    (stored_messages(read_table(spark, data_dir, "sentiment_docs"), "username", "message", "timestamp",
+                     "channel", "sentiment_score")
+     .write.mode("overwrite").parquet(f"{clean}/sentiment_docs.parquet"))
+    summary = []
+    for name, chart in DASHBOARD_CHARTS.items():
+        path = f"{out}/charts/{name}"
+        chart(spark, clean).write.mode("overwrite").parquet(path)
+        summary.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(summary, "chart string, rows bigint, path string")
