@@ -12,13 +12,15 @@ All arithmetic is on integers: a hit is weight * (modifier or 100) * (-1 if nega
 The result is therefore the same however the data is partitioned.
 
 `with_polarity` evaluates the rules row by row with built-in array functions against the
-lexicon inlined as a map literal: no shuffle, no join back to the rows, and it works unchanged
+lexicon inlined as a literal of hash-bucketed maps: no shuffle, no join back to the rows, and it works unchanged
 on a streaming DataFrame. `score_by_join` computes the same numbers with an explode, a join
 to the lexicon table and an aggregation; it serves lexicons too large to inline.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,26 +30,42 @@ from chatpulse.operators.lexicon import MODIFIER, NEGATOR, TERM, Lexicon
 SCALE = 80_000  # 100 (weight) * 100 (modifier) * 2 (negation) * 4 ("!")
 
 
-def _lexicon_map(lex: Lexicon) -> Column:
-    """map<token, struct<tw: array<int>, mw: int, neg: boolean>> as one literal."""
+ENTRY_TYPE = "struct<tw:array<int>,mw:int,neg:boolean>"
+
+
+def _lexicon_lookup(spark, lex: Lexicon):
+    """A function token -> struct<tw: term weights, mw: modifier weight, neg: is negator>.
+
+    A map lookup scans its keys one by one, so the lexicon is split into hash buckets of
+    about one entry each: the token's Spark hash picks the bucket, and only that small map
+    is scanned. Spark itself computes the keys' buckets, so both sides hash alike. The
+    buckets are written as one JSON string and parsed by from_json, which the optimizer
+    folds into a constant once per query.
+    """
     keys = sorted(set(lex.terms) | set(lex.modifiers) | set(lex.negators))
-    if not keys:
-        return F.create_map().cast(
-            "map<string,struct<tw:array<int>,mw:int,neg:boolean>>")
-    parts = []
-    for k in keys:
-        tw = lex.terms.get(k)
-        parts.append(F.lit(k))
-        parts.append(F.struct(
-            (F.array(*[F.lit(w) for w in tw]) if tw else F.lit(None).cast("array<int>")).alias("tw"),
-            F.lit(lex.modifiers.get(k)).cast("int").alias("mw"),
-            F.lit(k in lex.negators).alias("neg"),
-        ))
-    return F.create_map(*parts)
+    n_buckets = 16
+    while n_buckets < 2 * len(keys):
+        n_buckets *= 2
+    buckets = [{} for _ in range(n_buckets)]
+    if keys:
+        placed = (spark.createDataFrame([(k,) for k in keys], "k string")
+                  .select("k", F.pmod(F.hash("k"), F.lit(n_buckets)).alias("b")).collect())
+        for row in placed:
+            k = row["k"]
+            buckets[row["b"]][k] = {"tw": list(lex.terms[k]) if k in lex.terms else None,
+                                    "mw": lex.modifiers.get(k), "neg": k in lex.negators}
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{ENTRY_TYPE}>>")
+    return lambda t: F.try_element_at(F.get(table, F.pmod(F.hash(t), F.lit(n_buckets))), t)
 
 
 def _hits(toks: Column, info: Column) -> Column:
-    """array<bigint> of clamped integer hits, in token order."""
+    """array<bigint> of clamped integer hits, in token order.
+
+    The per-hit arithmetic runs only at positions holding a term; other tokens cost one
+    null test.
+    """
+    n = F.size(info)
+    positions = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(info, i).getField("tw").isNotNull())
 
     def at(i):
         prev = F.get(info, i - 1)
@@ -58,26 +76,20 @@ def _hits(toks: Column, info: Column) -> Column:
         factor = (F.coalesce(mod, F.lit(100)).cast("bigint")
                   * F.when(negated, F.lit(-1)).otherwise(F.lit(2))
                   * F.when(F.get(toks, i + 1) == "!", F.lit(5)).otherwise(F.lit(4)))
-        return factor
-
-    def per_token(x, i):
-        factor = at(i)
-        return F.coalesce(
-            F.transform(x.getField("tw"),
-                        lambda w: F.greatest(F.least(w.cast("bigint") * factor, F.lit(SCALE)),
-                                             F.lit(-SCALE))),
-            F.array().cast("array<bigint>"))
+        return F.transform(F.get(info, i).getField("tw"),
+                           lambda w: F.greatest(F.least(w.cast("bigint") * factor, F.lit(SCALE)),
+                                                F.lit(-SCALE)))
 
-    return F.flatten(F.transform(info, per_token))
+    return F.when(n > 0, F.flatten(F.transform(positions, at))).otherwise(F.array().cast("array<bigint>"))
 
 
 def with_polarity(df: DataFrame, text_col: str, lexicon: Lexicon, out_col: str = "polarity") -> DataFrame:
     """Add `out_col` (double) with the polarity of `text_col`; one output row per input row."""
     toks, info, hits = "__cp_toks", "__cp_info", "__cp_hits"
-    lex_map = _lexicon_map(lexicon)
+    lookup = _lexicon_lookup(df.sparkSession, lexicon)
     scored = (df
               .withColumn(toks, scoring_tokens(F.col(text_col)))
-              .withColumn(info, F.transform(F.col(toks), lambda t: F.try_element_at(lex_map, t)))
+              .withColumn(info, F.transform(F.col(toks), lookup))
               .withColumn(hits, _hits(F.col(toks), F.col(info))))
     n = F.size(F.col(hits))
     total = F.aggregate(F.col(hits), F.lit(0).cast("bigint"), lambda acc, h: acc + h)
@@ -104,8 +116,7 @@ def score_by_join(df: DataFrame, key_cols: list[str], text_col: str, lexicon: Da
             .agg(F.max("weight").alias("mw")))
     negs = lex.filter(F.col("kind") == NEGATOR).select("tok").distinct().withColumn("neg", F.lit(True))
 
-    base = df.select(*key_cols, F.col(text_col).alias("__text"))
-    toks = base.select(*key_cols, "__text", scoring_tokens(F.col("__text")).alias("t"))
+    toks = df.select(*key_cols, scoring_tokens(F.col(text_col)).alias("t"))
     rows = toks.select(*key_cols, F.posexplode("t").alias("pos", "tok"), "t").select(
         *key_cols, "tok",
         F.get("t", F.col("pos") - 1).alias("p1"),
@@ -120,9 +131,10 @@ def score_by_join(df: DataFrame, key_cols: list[str], text_col: str, lexicon: Da
            * F.when(negated, -1).otherwise(2) * F.when(F.coalesce("bang", F.lit(False)), 5).otherwise(4))
     clamped = F.greatest(F.least(hit, F.lit(SCALE)), F.lit(-SCALE))
     sums = hit_rows.groupBy(*key_cols).agg(F.sum(clamped).alias("s"), F.count(F.lit(1)).alias("k"))
+    base = df.select(*key_cols, F.col(text_col).isNull().alias("__null"))
     return (base.join(sums, key_cols, "left")
             .select(*key_cols,
-                    F.when(F.col("__text").isNull(), F.lit(None).cast("double"))
+                    F.when(F.col("__null"), F.lit(None).cast("double"))
                     .when(F.coalesce("k", F.lit(0)) == 0, F.lit(0.0))
                     .otherwise(F.col("s").cast("double") / (F.lit(float(SCALE)) * F.col("k")))
                     .alias(out_col)))

@@ -12,11 +12,12 @@ from chatpulse.functions.timefmt import bucket_start, event_time
 def stored_messages(docs: DataFrame, *cols: str) -> DataFrame:
     """One row per distinct doc_id, keeping `cols`.
 
-    A document exported twice appears as identical rows, so any copy will do. Selecting the
-    needed columns first keeps the deduplicating shuffle narrow; the partial aggregation drops
-    copies inside each input partition before anything moves.
+    Rows sharing a doc_id are identical copies, so distinct rows over (doc_id, cols) are one
+    row per document. That is a hash aggregate on the row itself: copies inside an input
+    partition are dropped before the shuffle, and no column needs a sort-based `first()`.
+    Selecting the needed columns first keeps the shuffle narrow.
     """
-    return docs.select("doc_id", *cols).dropDuplicates(["doc_id"])
+    return docs.select("doc_id", *cols).distinct()
 
 
 def with_time(df: DataFrame, minutes: int = 10) -> DataFrame:
