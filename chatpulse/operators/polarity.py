@@ -58,47 +58,53 @@ def _lexicon_lookup(spark, lex: Lexicon):
     return lambda t: F.try_element_at(F.get(table, F.pmod(F.hash(t), F.lit(n_buckets))), t)
 
 
-def _hits(toks: Column, info: Column) -> Column:
-    """array<bigint> of clamped integer hits, in token order.
+def _clamp(x: Column) -> Column:
+    return F.greatest(F.least(x, F.lit(SCALE)), F.lit(-SCALE))
 
-    The per-hit arithmetic runs only at positions holding a term; other tokens cost one
-    null test.
-    """
-    n = F.size(info)
-    positions = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(info, i).getField("tw").isNotNull())
 
-    def at(i):
-        prev = F.get(info, i - 1)
-        prev2 = F.get(info, i - 2)
+def polarity(text: Column, lookup) -> Column:
+    """Polarity of `text` as one expression: a left-to-right fold over its scoring tokens.
+
+    The fold carries the hit sum and count, the lexicon entries of the two previous tokens
+    (for modifiers and negators) and the current term's hits still waiting to learn whether
+    a "!" follows. Every intermediate is a lambda variable, so the optimizer can move or copy
+    the expression (for example into a pushed-down filter) without copying work inside it.
+    A null text gives null.
+    """
+    zero = F.lit(0).cast("bigint")
+    no_hits = F.array().cast("array<bigint>")
+    no_entry = F.lit(None).cast(ENTRY_TYPE)
+    start = F.struct(zero.alias("s"), F.lit(0).alias("c"), no_entry.alias("p1"), no_entry.alias("p2"),
+                     no_hits.alias("pend"))
+
+    def settle(pending: Column, bang_factor: Column) -> Column:
+        return F.aggregate(pending, zero, lambda a, h: a + _clamp(h * bang_factor))
+
+    def step(acc: Column, tok: Column) -> Column:
+        entry = lookup(tok)
+        bang = F.when(tok == "!", F.lit(5)).otherwise(F.lit(4)).cast("bigint")
+        prev, before = acc.getField("p1"), acc.getField("p2")
         mod = prev.getField("mw")
         negated = F.coalesce(prev.getField("neg"), F.lit(False)) | (
-            mod.isNotNull() & F.coalesce(prev2.getField("neg"), F.lit(False)))
-        factor = (F.coalesce(mod, F.lit(100)).cast("bigint")
-                  * F.when(negated, F.lit(-1)).otherwise(F.lit(2))
-                  * F.when(F.get(toks, i + 1) == "!", F.lit(5)).otherwise(F.lit(4)))
-        return F.transform(F.get(info, i).getField("tw"),
-                           lambda w: F.greatest(F.least(w.cast("bigint") * factor, F.lit(SCALE)),
-                                                F.lit(-SCALE)))
+            mod.isNotNull() & F.coalesce(before.getField("neg"), F.lit(False)))
+        factor = F.coalesce(mod, F.lit(100)).cast("bigint") * F.when(negated, F.lit(-1)).otherwise(F.lit(2))
+        pend = F.coalesce(F.transform(entry.getField("tw"), lambda w: w.cast("bigint") * factor), no_hits)
+        return F.struct(
+            (acc.getField("s") + settle(acc.getField("pend"), bang)).alias("s"),
+            (acc.getField("c") + F.size(acc.getField("pend"))).alias("c"),
+            entry.alias("p1"), prev.alias("p2"), pend.alias("pend"))
+
+    def finish(acc: Column) -> Column:
+        total = acc.getField("s") + settle(acc.getField("pend"), F.lit(4).cast("bigint"))
+        hits = acc.getField("c") + F.size(acc.getField("pend"))
+        return F.when(hits == 0, F.lit(0.0)).otherwise(total.cast("double") / (F.lit(float(SCALE)) * hits))
 
-    return F.when(n > 0, F.flatten(F.transform(positions, at))).otherwise(F.array().cast("array<bigint>"))
+    return F.aggregate(scoring_tokens(text), start, step, finish)
 
 
 def with_polarity(df: DataFrame, text_col: str, lexicon: Lexicon, out_col: str = "polarity") -> DataFrame:
     """Add `out_col` (double) with the polarity of `text_col`; one output row per input row."""
-    toks, info, hits = "__cp_toks", "__cp_info", "__cp_hits"
-    lookup = _lexicon_lookup(df.sparkSession, lexicon)
-    scored = (df
-              .withColumn(toks, scoring_tokens(F.col(text_col)))
-              .withColumn(info, F.transform(F.col(toks), lookup))
-              .withColumn(hits, _hits(F.col(toks), F.col(info))))
-    n = F.size(F.col(hits))
-    total = F.aggregate(F.col(hits), F.lit(0).cast("bigint"), lambda acc, h: acc + h)
-    return (scored
-            .withColumn(out_col,
-                        F.when(F.col(text_col).isNull(), F.lit(None).cast("double"))
-                        .when(n == 0, F.lit(0.0))
-                        .otherwise(total.cast("double") / (F.lit(float(SCALE)) * n)))
-            .drop(toks, info, hits))
+    return df.withColumn(out_col, polarity(F.col(text_col), _lexicon_lookup(df.sparkSession, lexicon)))
 
 
 def score_by_join(df: DataFrame, key_cols: list[str], text_col: str, lexicon: DataFrame,

@@ -22,7 +22,8 @@ from chatpulse.streaming.dashboard import dashboard_from_partials, read_partials
 from chatpulse.streaming.scoring import (read_quarantine, read_store, score_records,
                                          start_scoring_stream)
 from chatpulse.streaming.top_chatters import start_chatter_counts, top_chatters_from_updates
-from chatpulse.streaming.windows import band_counts_series, start_append, unique_messages_series
+from chatpulse.streaming.windows import (band_counts_series, closed_band_counts, start_append,
+                                         unique_messages_series)
 
 
 def run_scoring(topic_stream: DataFrame, lexicon, out: str) -> None:
@@ -74,7 +75,7 @@ def stream_band_counts_10m(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or work_dir(spark, "stream_band_counts_10m")
     series = band_counts_series(_accepted_stream(spark, data_dir, scored=True))
     start_append(series, f"{out}/series", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/series").select("bucket_start", "band", "n")
+    return closed_band_counts(spark.read.parquet(f"{out}/series"))
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

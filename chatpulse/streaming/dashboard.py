@@ -23,7 +23,9 @@ PARTIAL_SCHEMA = "chart string, item string, n bigint"
 
 def partial_counts(records: DataFrame, score_col: str = "sentiment_score") -> DataFrame:
     """chart, item, n for one set of records: bands, usernames and words."""
-    bands = (records.select(band(score_col).alias("item")).filter(F.col("item").isNotNull())
+    # Null bands are kept here and dropped when the partials are read: filtering on the band
+    # would be pushed below the scoring projection and score every row again.
+    bands = (records.select(band(score_col).alias("item"))
              .groupBy("item").agg(F.count(F.lit(1)).alias("n")).withColumn("chart", F.lit(BAND)))
     users = (records.filter(F.col("username").isNotNull()).groupBy(F.col("username").alias("item"))
              .agg(F.count(F.lit(1)).alias("n")).withColumn("chart", F.lit(CHATTER)))
@@ -47,7 +49,8 @@ def start_dashboard_stream(scored_stream: DataFrame, partials_root: str, checkpo
 
 def dashboard_from_partials(partials: DataFrame, chatters: int = 100, keywords: int = 10) -> DataFrame:
     """chart, item, n, rank: band totals (rank null), the top chatters and the top words."""
-    totals = partials.groupBy("chart", "item").agg(F.sum("n").cast("bigint").alias("n"))
+    totals = (partials.filter(F.col("item").isNotNull())
+              .groupBy("chart", "item").agg(F.sum("n").cast("bigint").alias("n")))
     bands = totals.filter(F.col("chart") == BAND).withColumn("rank", F.lit(None).cast("int"))
     top_users = top_k(totals.filter(F.col("chart") == CHATTER), "item", "n", chatters)
     top_words = top_k(totals.filter(F.col("chart") == KEYWORD), "item", "n", keywords)

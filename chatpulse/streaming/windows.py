@@ -35,15 +35,25 @@ def unique_messages_series(records: DataFrame, window: str = WINDOW, delay: str
 
 def band_counts_series(records: DataFrame, score_col: str = "sentiment_score", window: str = WINDOW,
                        delay: str = WATERMARK) -> DataFrame:
-    """bucket_start, band, n per closed bucket (records with an event time and a band)."""
+    """bucket_start, band, n per closed bucket (records with an event time).
+
+    Records without a band are counted under a null band rather than filtered here: a filter
+    on the band would be pushed below the scoring projection and score every row again.
+    Readers drop the null band (see `closed_band_counts`).
+    """
     banded = (records.filter(F.col("event_time").isNotNull())
-              .withColumn("band", band(score_col)).filter(F.col("band").isNotNull())
+              .withColumn("band", band(score_col))
               .withWatermark("event_time", delay))
     per = banded.groupBy(F.window("event_time", window).alias("window"), "band").agg(
         F.count(F.lit(1)).alias("n"))
     return per.select(F.col("window.start").alias("bucket_start"), "band", "n")
 
 
+def closed_band_counts(series: DataFrame) -> DataFrame:
+    """The written band series without the null band."""
+    return series.filter(F.col("band").isNotNull()).select("bucket_start", "band", "n")
+
+
 def start_append(series: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append closed buckets to Parquet files in `out_dir`."""
     writer = (series.writeStream.outputMode("append").format("parquet")
