@@ -10,10 +10,17 @@ from chatpulse.functions.text import words
 
 def verdicts(labels: DataFrame) -> DataFrame:
     """doc_id, verdict: per document, the label with the latest labelled_at among those with a
-    toxic value; on a tie toxic (1) wins. One partial aggregate per document, no sort."""
-    return (labels.filter(F.col("toxic").isNotNull())
+    toxic value; on a tie toxic (1) wins.
+
+    Time and verdict are packed into one integer, microseconds * 2 + verdict, whose maximum
+    is the latest label with 1 ahead of 0 at equal times. A max over a bigint runs as a hash
+    aggregate with a partial step; a max over a struct would sort.
+    """
+    packed = F.unix_micros("labelled_at") * 2 + F.when(F.col("toxic") == 1, 1).otherwise(0)
+    return (labels.filter(F.col("toxic").isNotNull() & F.col("labelled_at").isNotNull())
             .groupBy("doc_id")
-            .agg(F.max(F.struct("labelled_at", "toxic")).getField("toxic").alias("verdict")))
+            .agg(F.max(packed).alias("__latest"))
+            .select("doc_id", F.pmod(F.col("__latest"), F.lit(2)).cast("int").alias("verdict")))
 
 
 def conflicting_labels(labels: DataFrame) -> DataFrame:

@@ -15,9 +15,15 @@ def running_total(series: DataFrame, order_col: str, value_col: str, out_col: st
     there, a window over the per-block totals (one row per block, a much smaller table) gives
     each block's starting offset, and a join adds the two. Every step is partitioned, so a
     long series is never sorted by a single task. `order_col` must be unique within the
-    partition, and `block` must not decrease as `order_col` grows.
+    partition, and `block` must not decrease as `order_col` grows; rows with a null block are
+    left out.
     """
-    keyed = series.withColumn("__block", block)
+    # Both branches read one shuffle by block: the window sorts inside each block and the
+    # block totals aggregate the same partitions, so the series upstream is computed once.
+    # The null filter is the one the join below would infer; stating it here keeps the two
+    # branches' plans identical, which is what lets Spark reuse the shuffle.
+    keyed = (series.withColumn("__block", block).filter(F.col("__block").isNotNull())
+             .repartition(*partition_cols, "__block"))
     within = Window.partitionBy(*partition_cols, "__block").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     inner = keyed.withColumn("__inner", F.sum(value_col).over(within))
