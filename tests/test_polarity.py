@@ -114,3 +114,19 @@ def test_properties(spark, lex, texts):
     assert upper == {r["id"]: r["polarity"] for r in scored}
     again = {r["id"]: r["polarity"] for r in with_polarity(df.repartition(3), "message", lex).collect()}
     assert again == upper
+
+
+def test_strict_bands_leave_edges_unlabelled(spark):
+    df = spark.createDataFrame([(-1.0,), (-0.5,), (-0.25,), (0.0,), (0.5,), (0.75,), (1.0,)], "s double")
+    got = [r[0] for r in df.select(band("s", strict=True)).collect()]
+    assert got == [None, None, "not nice", "neutral", None, "nice", None]
+
+
+def test_pivot_bands_fills_empty_cells(spark):
+    from chatpulse.functions.bands import BANDS, pivot_bands
+    grid = spark.createDataFrame([("a", "toxic", 2), ("a", "nice", 1), ("b", "neutral", 5)],
+                                 "k string, band string, n bigint")
+    wide = {r["k"]: r for r in pivot_bands(grid, "k").collect()}
+    assert list(wide["a"].asDict().keys()) == ["k", *BANDS]
+    assert (wide["a"]["toxic"], wide["a"]["nice"], wide["a"]["neutral"]) == (2, 1, 0)
+    assert wide["b"]["neutral"] == 5

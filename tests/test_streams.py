@@ -108,3 +108,21 @@ def test_debug_tee_prints_every_record(spark, mid_dir, tmp_path, capfd):
     printed = [line for line in capfd.readouterr().out.splitlines() if line.startswith("{")]
     assert len(printed) == got.count()
     assert got.count() == tp.parse_chat_json(spark, mid_dir).filter(F.col("reject_reason").isNull()).count()
+
+
+def test_relay_stream_publishes_landed_records(spark, mid_dir, tmp_path):
+    import json
+    from chatpulse.streaming.relay import start_relay_stream
+    out = str(tmp_path / "relay")
+    landed = cp.capture_chat_events(spark, mid_dir, f"{out}/capture")
+    start_relay_stream(spark, f"{out}/capture/landing", f"{out}/checkpoint", f"{out}/topic").awaitTermination()
+    values = [json.loads(bytes(r["value"]).decode("utf-8")) for r in spark.read.parquet(f"{out}/topic").collect()]
+    got = sorted(((v["username"], v["message"], v["timestamp"], v["channel"]) for v in values), key=repr)
+    assert got == rows_of_spark(landed)
+
+
+def test_store_equals_batch_on_odd_rows(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    stream = st.score_topic_stream(spark, odd, str(tmp_path / "s"))
+    batch = tp.backfill_store_from_topic(spark, odd, str(tmp_path / "b"))
+    assert rows_of_spark(stream) == rows_of_spark(batch)
