@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.bands import TOXIC
@@ -123,3 +123,31 @@ SELECT min(doc_id) AS doc_id, username, message, timestamp, channel,
        min(struct_pack(d := doc_id, s := sentiment_score)).s AS sentiment_score, count(*) AS copies
 FROM s GROUP BY username, message, timestamp, channel,
                 CASE WHEN timestamp IS NULL THEN doc_id END"""
+
+
+def moderator_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per moderator: verdicts given, share toxic, and how often the next verdict on the same
+    document (by time, from anyone) disagreed, to balance and calibrate the review queue.
+
+    Labels with a toxic value count once per (document, moderator, verdict, time). The next
+    verdict is found with a window per document, which holds only that document's few labels.
+    """
+    labels = (read_table(spark, data_dir, "moderation_labels").filter(F.col("toxic").isNotNull())
+              .select("doc_id", "moderator", "toxic", "labelled_at").distinct())
+    nxt = Window.partitionBy("doc_id").orderBy("labelled_at", "moderator", "toxic")
+    with_next = labels.withColumn("next_toxic", F.lead("toxic").over(nxt))
+    return with_next.groupBy("moderator").agg(
+        F.count(F.lit(1)).alias("labels"),
+        (F.count(F.when(F.col("toxic") == 1, 1)) / F.count(F.lit(1))).alias("toxic_share"),
+        F.count("next_toxic").alias("followed"),
+        F.count(F.when(F.col("next_toxic") != F.col("toxic"), 1)).alias("reversed"))
+
+
+MODERATOR_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT doc_id, moderator, toxic, labelled_at FROM moderation_labels
+           WHERE toxic IS NOT NULL),
+n AS (SELECT *, lead(toxic) OVER (PARTITION BY doc_id ORDER BY labelled_at, moderator, toxic)
+                AS next_toxic FROM d)
+SELECT moderator, count(*) AS labels, count(*) FILTER (WHERE toxic = 1) / count(*) AS toxic_share,
+       count(next_toxic) AS followed, count(*) FILTER (WHERE next_toxic <> toxic) AS reversed
+FROM n GROUP BY moderator"""

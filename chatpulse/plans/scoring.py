@@ -13,7 +13,7 @@ from chatpulse.functions.text import words
 from chatpulse.operators.lexicon import Lexicon, LexiconTooLarge, lexicon_problems
 from chatpulse.operators.moderation import verdicts
 from chatpulse.operators.polarity import SCALE, score_by_join, with_polarity
-from chatpulse.operators.stored import stored_messages
+from chatpulse.operators.stored import channel_key, stored_messages
 from chatpulse.operators.topk import top_k
 from chatpulse.operators.udf_scoring import python_polarity, with_udf_score
 from chatpulse.session import ensure_utc, work_dir
@@ -234,3 +234,26 @@ def fit_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("toxic_hits", F.lit(0)).cast("bigint").alias("toxic_hits"),
                     F.coalesce("clean_hits", F.lit(0)).cast("bigint").alias("clean_hits")))
 
+
+
+def channel_lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel (case-insensitive): word occurrences in stored messages, how many the
+    lexicon knows, and that share, to show where lexicon scores are weakest."""
+    docs = stored_messages(read_table(spark, data_dir, "sentiment_docs"), "channel", "message").filter(
+        F.col("channel").isNotNull())
+    occ = docs.select(channel_key().alias("channel"), F.explode(words("message")).alias("word"))
+    known = (read_table(spark, data_dir, "lexicon").select(F.lower("token").alias("word")).distinct()
+             .withColumn("known", F.lit(True)))
+    per = occ.join(known, "word", "left").groupBy("channel").agg(
+        F.count(F.lit(1)).alias("words"), F.count("known").alias("known_words"))
+    return per.withColumn("coverage", F.col("known_words") / F.col("words"))
+
+
+CHANNEL_LEXICON_COVERAGE_SQL = r"""
+WITH s AS (SELECT DISTINCT doc_id, channel, message FROM sentiment_docs WHERE channel IS NOT NULL),
+w AS (SELECT lower(channel) AS channel,
+             unnest(regexp_extract_all(lower(message), '[\p{L}\p{N}]+(?:''\p{L}+)?')) AS word
+      FROM s WHERE message IS NOT NULL),
+k AS (SELECT DISTINCT lower(token) AS word FROM lexicon)
+SELECT channel, count(*) AS words, count(k.word) AS known_words, count(k.word) / count(*) AS coverage
+FROM w LEFT JOIN k USING (word) GROUP BY channel"""

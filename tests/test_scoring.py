@@ -17,6 +17,8 @@ EXACT = [
     (mo.toxic_band_vs_labels, mo.TOXIC_BAND_VS_LABELS_SQL),
     (mo.label_coverage_by_band, mo.LABEL_COVERAGE_BY_BAND_SQL),
     (mo.dedupe_replayed_documents, mo.DEDUPE_REPLAYED_DOCUMENTS_SQL),
+    (mo.moderator_activity, mo.MODERATOR_ACTIVITY_SQL),
+    (sc.channel_lexicon_coverage, sc.CHANNEL_LEXICON_COVERAGE_SQL),
 ]
 
 
