@@ -20,9 +20,9 @@ REJECT_REASONS = (EMPTY, NOT_JSON_OBJECT, NO_FIELDS)
 
 _PARSE_SCHEMA = T.StructType(list(RECORD_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-# One object and nothing but JSON white space around it; the parser itself stops after the
-# first value, so text after it must be caught here.
-_ONE_OBJECT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+# JSON white space; an object is "{...}" with nothing but this around it. The parser itself
+# stops after the first value, so text after the object is caught by this check.
+_JSON_SPACE = " \t\n\r"
 
 
 def decoded(value: Column) -> Column:
@@ -30,6 +30,13 @@ def decoded(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _one_object(text: Column) -> Column:
+    """True when the text, without surrounding JSON white space, starts with "{" and ends
+    with "}"."""
+    core = F.btrim(text, F.lit(_JSON_SPACE))
+    return core.startswith("{") & core.endswith("}")
+
+
 def parse_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the four record fields and `reject_reason` (null for accepted records).
 
@@ -43,8 +50,8 @@ def parse_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     p = F.col("__p")
     any_field = F.coalesce(*[p.getField(f) for f in RECORD_FIELDS]).isNotNull()
     reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
-              .when(p.isNull() | p.getField("_corrupt").isNotNull()
-                    | ~F.col("__text").rlike(_ONE_OBJECT), F.lit(NOT_JSON_OBJECT))
+              .when(p.isNull() | p.getField("_corrupt").isNotNull() | ~_one_object(F.col("__text")),
+                    F.lit(NOT_JSON_OBJECT))
               .when(~any_field, F.lit(NO_FIELDS)))
     out = with_parsed.withColumn("reject_reason", reason)
     for f in RECORD_FIELDS:

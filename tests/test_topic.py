@@ -15,7 +15,7 @@ FIELDS = ("username", "message", "timestamp", "channel")
 
 
 def brute_parse(value):
-    """Reference classification written directly from the record rules."""
+    """Brute-force classification written directly from the record rules."""
     if value is None or len(value) == 0:
         return "empty", None
     text = bytes(value).decode("utf-8", "replace")
@@ -107,3 +107,26 @@ def test_backfill_is_idempotent_and_keyed(spark, mid_dir, tmp_path):
     assert out.count() == out.select("partition", "offset").distinct().count()
     accepted = tp.parse_chat_json(spark, mid_dir).filter(F.col("reject_reason").isNull()).count()
     assert out.count() == accepted
+
+
+# Made-up payloads covering each parse rule, including bytes that are not valid UTF-8.
+BUILT_PAYLOADS = [
+    b'{"username":"a","message":"hi","timestamp":"2026-03-02T14:03:11.123456","channel":"#lobby","@version":"1"}',
+    b'{"username":"a"}', b'{"username":"a","message":null}', b'{"username":7,"message":{"x": 1, "y": [1, 2.5]}}',
+    b'{"json_payload":{"username":"a","message":"hi"}}', b'{"Username":"a","Message":"hi"}',
+    b'{"username":"a","message":"hi"', b"not json", b'[{"username":"a"}]', b"", None, b"123", b'"str"',
+    b"null", b"  ", b' \n{"username":"a"}\t', b'{"username":"a"} trailing', b'{"message":"caf\xc3\xa9 \xff ok"}',
+    b'{"message":"\\u00e9\\ud83d\\ude00"}', b'{"username":true,"message":[1,"a"]}', b"{}",
+    b'{"message":"", "channel":null}', b'{"timestamp":"2026-03-02T14:03:11Z"}',
+]
+
+
+def test_parse_rules_on_built_payloads(spark):
+    from chatpulse.operators.payload import parse_payload
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(BUILT_PAYLOADS)], "i int, value binary")
+    got = {r["i"]: r for r in parse_payload(df).collect()}
+    for i, v in enumerate(BUILT_PAYLOADS):
+        reason, fields = brute_parse(v)
+        assert got[i]["reject_reason"] == reason, v
+        for f in FIELDS:
+            assert got[i][f] == (fields[f] if fields else None), (v, f)
