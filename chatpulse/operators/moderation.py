@@ -35,9 +35,10 @@ def conflicting_labels(labels: DataFrame) -> DataFrame:
     return per.filter((F.col("n_toxic") > 0) & (F.col("n_toxic") < F.col("n_labels")))
 
 
-# Largest vocabulary sent whole to every task when scoring; larger tables are joined by a
-# shuffle, where adaptive execution splits the partitions of very common words.
-BROADCAST_VOCABULARY = 2_000_000
+# Largest vocabulary sent whole to every task when scoring (about 30 bytes a word); larger
+# tables are joined by a shuffle, where adaptive execution splits the partitions of very
+# common words.
+BROADCAST_VOCABULARY = 300_000
 
 
 def fit_naive_bayes(training: DataFrame) -> tuple[DataFrame, dict]:
@@ -78,9 +79,11 @@ def apply_naive_bayes(messages: DataFrame, key_col: str, table: DataFrame, model
     vocab = table.select("word", "delta")
     if model["vocabulary"] <= BROADCAST_VOCABULARY:
         vocab = F.broadcast(vocab)
-    occ = messages.select(key_col, F.explode(words("message")).alias("word"))
-    sums = occ.join(vocab, "word").groupBy(key_col).agg(F.sum("delta").alias("evidence"))
+    # explode_outer keeps one row for a message without words, and the left join keeps words
+    # outside the vocabulary with a null delta, so one aggregation per message gives every
+    # message its evidence with no join back to the messages.
+    occ = messages.select(key_col, F.explode_outer(words("message")).alias("word"))
+    sums = occ.join(vocab, "word", "left").groupBy(key_col).agg(F.sum("delta").alias("evidence"))
     logit = F.lit(prior) + F.coalesce(F.col("evidence"), F.lit(0.0))
-    return (messages.select(key_col).join(sums, key_col, "left")
-            .select(key_col, (1 / (1 + F.exp(-logit))).alias("p_toxic"))
+    return (sums.select(key_col, (1 / (1 + F.exp(-logit))).alias("p_toxic"))
             .withColumn("predicted", F.when(F.col("p_toxic") > 0.5, 1).otherwise(0).cast("int")))
