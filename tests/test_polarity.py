@@ -130,3 +130,24 @@ def test_pivot_bands_fills_empty_cells(spark):
     assert list(wide["a"].asDict().keys()) == ["k", *BANDS]
     assert (wide["a"]["toxic"], wide["a"]["nice"], wide["a"]["neutral"]) == (2, 1, 0)
     assert wide["b"]["neutral"] == 5
+
+
+def test_default_scorer_plan_stays_in_the_jvm(spark, lex):
+    df = spark.createDataFrame([(1, "good game")], "id int, message string")
+    plan = with_polarity(df, "message", lex)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "Exchange" not in plan
+
+
+def test_oversized_lexicon_is_not_inlined(lex_df):
+    from chatpulse.operators.lexicon import LexiconTooLarge
+    with pytest.raises(LexiconTooLarge):
+        Lexicon.from_table(lex_df, limit=5)
+
+
+def test_filtering_on_the_score_stays_linear(spark, lex):
+    # A filter on the band is pushed below the scoring projection; the plan must not nest
+    # copies of the tokenizer inside each other.
+    df = spark.createDataFrame([(1, "good game")], "id int, message string")
+    q = with_polarity(df, "message", lex).filter(band("polarity").isNotNull())
+    plan = q._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") <= 8
