@@ -48,6 +48,26 @@ def lexicon_problems(lexicon: DataFrame) -> DataFrame:
     return flagged.select("token", "kind", "weight", F.explode("problems").alias("problem"))
 
 
+def problems_in_rows(rows) -> list[tuple[str, str, int, str]]:
+    """The rules of `lexicon_problems`, applied to rows already on the driver."""
+    shared: dict[str, int] = {}
+    for token, _, _ in rows:
+        if token is not None:
+            shared[token.lower()] = shared.get(token.lower(), 0) + 1
+    found = []
+    for token, kind, weight in rows:
+        if kind not in KINDS:
+            found.append((token, kind, weight, "bad_kind"))
+        if token is not None and token != token.lower():
+            found.append((token, kind, weight, "not_lower_case"))
+        if token is not None and shared[token.lower()] > 1:
+            found.append((token, kind, weight, "duplicate_token"))
+        if weight is not None and ((kind == TERM and not -100 <= weight <= 100)
+                                   or (kind == MODIFIER and weight < 0) or (kind == NEGATOR and weight != 0)):
+            found.append((token, kind, weight, "weight_out_of_range"))
+    return found
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """A lexicon small enough to inline into the scoring expression.
@@ -86,16 +106,16 @@ class Lexicon:
         Problems are logged as warnings, or raised when `strict`. Raises LexiconTooLarge when
         the table has more than `limit` rows; score such a lexicon with `score_by_join`.
         """
-        n = lexicon.count()
-        if n > limit:
-            raise LexiconTooLarge(f"lexicon has {n} rows, more than {limit} can be inlined")
-        problems = lexicon_problems(lexicon).collect()
+        rows = [tuple(r) for r in lexicon.select("token", "kind", "weight").limit(limit + 1).collect()]
+        if len(rows) > limit:
+            raise LexiconTooLarge(f"lexicon has more than {limit} rows, too many to inline")
+        problems = problems_in_rows(rows)
         if problems:
-            summary = ", ".join(f"{r['token']!r}: {r['problem']}" for r in problems[:20])
+            summary = ", ".join(f"{p[0]!r}: {p[3]}" for p in problems[:20])
             if strict:
                 raise LexiconError(f"{len(problems)} lexicon problems: {summary}")
             log.warning("lexicon has %d problems: %s", len(problems), summary)
-        return cls.from_rows(lexicon.select("token", "kind", "weight").collect())
+        return cls.from_rows(rows)
 
     def entries(self) -> int:
         return sum(len(v) for v in self.terms.values()) + len(self.modifiers) + len(self.negators)

@@ -151,3 +151,16 @@ def test_filtering_on_the_score_stays_linear(spark, lex):
     q = with_polarity(df, "message", lex).filter(band("polarity").isNotNull())
     plan = q._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") <= 8
+
+
+def test_driver_side_checks_match_the_dataframe_checks(spark, data_root):
+    import os
+    from chatpulse.operators.lexicon import problems_in_rows
+    for folder in ("sf0.01", "odd"):
+        df = spark.read.parquet(os.path.join(data_root, folder, "lexicon.parquet"))
+        want = sorted(tuple(r) for r in lexicon_problems(df).collect())
+        assert sorted(problems_in_rows([tuple(r) for r in df.select("token", "kind", "weight").collect()])) == want
+    rows = [("ok", "term", 10), ("OK", "term", 20), ("meh", "adjective", 0), ("huge", "term", 150),
+            ("very", "modifier", -5), ("not", "negator", 3), ("fine", "term", 20)]
+    df = spark.createDataFrame(rows, "token string, kind string, weight int")
+    assert sorted(problems_in_rows(rows)) == sorted(tuple(r) for r in lexicon_problems(df).collect())
