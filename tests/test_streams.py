@@ -126,3 +126,48 @@ def test_store_equals_batch_on_odd_rows(spark, data_root, tmp_path):
     stream = st.score_topic_stream(spark, odd, str(tmp_path / "s"))
     batch = tp.backfill_store_from_topic(spark, odd, str(tmp_path / "b"))
     assert rows_of_spark(stream) == rows_of_spark(batch)
+
+
+def _topic_rows(spark, rows):
+    """Topic records built for the test (made-up chat records): (offset, time text, message)."""
+    import datetime as dt
+    import json as js
+    data = [("chat-messages", 0, off, dt.datetime(2026, 3, 2, 13, 0), 0, None,
+             js.dumps({"username": "u", "message": msg, "timestamp": ts, "channel": "#lobby"}).encode())
+            for off, ts, msg in rows]
+    return spark.createDataFrame(data, "topic string, partition int, offset bigint, timestamp timestamp, "
+                                       "timestampType int, key binary, value binary")
+
+
+def test_late_record_is_stored_and_totalled_but_not_windowed(spark, mid_dir, tmp_path):
+    from chatpulse.operators.payload import parse_payload, with_event_time
+    from chatpulse.streaming.dashboard import dashboard_from_partials, read_partials, start_dashboard_stream
+    from chatpulse.streaming.windows import start_append, unique_messages_series
+    staged, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    lex = load_lexicon(spark, mid_dir)
+
+    def accepted_stream():
+        topic = topic_files_stream(spark, f"{staged}/*/*.parquet")
+        return score_records(topic, lex).filter(F.col("reject_reason").isNull())
+
+    def run_all():
+        start_append(unique_messages_series(with_event_time(parse_payload(
+            topic_files_stream(spark, f"{staged}/*/*.parquet"))).filter(F.col("reject_reason").isNull())),
+            f"{out}/series", f"{out}/ck_series").awaitTermination()
+        start_dashboard_stream(accepted_stream(), f"{out}/partials", f"{out}/ck_dash").awaitTermination()
+        st.run_scoring(topic_files_stream(spark, f"{staged}/*/*.parquet"), lex, f"{out}/scoring")
+
+    _topic_rows(spark, [(0, "2026-03-02T12:00:00", "gg"), (1, "2026-03-02T12:05:00", "good game"),
+                        (2, "2026-03-02T12:31:00", "hi")]).write.parquet(f"{staged}/a")
+    run_all()
+    _topic_rows(spark, [(3, "2026-03-02T12:02:00", "late one"),
+                        (4, "2026-03-02T12:55:00", "bye")]).write.parquet(f"{staged}/b")
+    run_all()
+
+    import datetime as dt
+    series = {r[0]: r[1] for r in spark.read.parquet(f"{out}/series").collect()}
+    assert series == {dt.datetime(2026, 3, 2, 12, 0): 2, dt.datetime(2026, 3, 2, 12, 30): 1}
+    store = read_store(spark, f"{out}/scoring/store")
+    assert store.count() == 5
+    totals = dashboard_from_partials(read_partials(spark, f"{out}/partials"))
+    assert totals.filter(F.col("chart") == "chatter").first()["n"] == 5
