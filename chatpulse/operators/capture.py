@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.functions.records import channel_key, message_body, sender_nick
 from chatpulse.functions.timefmt import receipt_time_text
 
 PUBLIC_MESSAGE = "pubmsg"
@@ -22,7 +23,7 @@ RECORD_COLUMNS = ("username", "message", "timestamp", "channel")
 def tracked_channels(channels: DataFrame) -> DataFrame:
     """channel_key (lower case) and the registry spelling of every tracked channel."""
     tracked = channels.filter(F.col("tracked")).select(
-        F.lower("channel").alias("channel_key"), F.col("channel").alias("registry_channel"))
+        channel_key("channel").alias("channel_key"), F.col("channel").alias("registry_channel"))
     return tracked.dropDuplicates(["channel_key"])
 
 
@@ -37,7 +38,7 @@ def candidates(events: DataFrame, channels: DataFrame) -> DataFrame:
     ignoring letter case; adds the registry spelling as registry_channel."""
     registry = _small_side(tracked_channels(channels), REGISTRY_BROADCAST_LIMIT)
     public = events.filter(F.col("event_type") == PUBLIC_MESSAGE).withColumn(
-        "channel_key", F.lower("target"))
+        "channel_key", channel_key("target"))
     return public.join(registry, "channel_key").drop("channel_key")
 
 
@@ -54,8 +55,8 @@ def to_records(accepted: DataFrame) -> DataFrame:
     """username (source up to its first "!"), message (first argument as stored), timestamp
     (receipt time text in UTC) and channel (registry spelling)."""
     return accepted.select(
-        F.substring_index("source", "!", 1).alias("username"),
-        F.get("arguments", 0).alias("message"),
+        sender_nick("source").alias("username"),
+        message_body("arguments").alias("message"),
         receipt_time_text("received_at").alias("timestamp"),
         F.col("registry_channel").alias("channel"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.bands import band
+from chatpulse.functions.records import channel_key as lower_channel
 from chatpulse.functions.timefmt import bucket_start, event_time
 
 
@@ -33,4 +34,4 @@ def with_band(df: DataFrame, score_col: str = "sentiment_score") -> DataFrame:
 
 def channel_key(col: str = "channel") -> F.Column:
     """Channels compare ignoring letter case and are reported lower-cased."""
-    return F.lower(F.col(col))
+    return lower_channel(col)
