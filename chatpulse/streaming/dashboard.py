@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatpulse.functions.bands import band
 from chatpulse.functions.text import words
 from chatpulse.operators.topk import top_k
+from chatpulse.sinks import snapshots
 from chatpulse.sinks.batches import write_batch
 
 BAND, CHATTER, KEYWORD = "band", "chatter", "keyword"
@@ -58,9 +59,47 @@ def dashboard_from_partials(partials: DataFrame, chatters: int = 100, keywords:
     return bands.select(*cols).unionByName(top_users.select(*cols)).unionByName(top_words.select(*cols))
 
 
-def read_partials(spark: SparkSession, partials_root: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(partials_root)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], PARTIAL_SCHEMA)
-    return spark.read.parquet(partials_root).select("chart", "item", "n")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def _batches(spark: SparkSession, partials_root: str) -> DataFrame:
+    """Per-batch partials with their batch_id; the root holds only batch_id=N folders."""
+    if not _exists(spark, partials_root):
+        return spark.createDataFrame([], PARTIAL_SCHEMA + ", batch_id int")
+    return spark.read.parquet(partials_root).select("chart", "item", "n", "batch_id")
+
+
+def read_partials(spark: SparkSession, partials_root: str, compacted_root: str | None = None) -> DataFrame:
+    """All partial counts: the latest compacted snapshot (if any) plus the batches after it.
+    The batch_id filter prunes the folders already folded into the snapshot."""
+    batches = _batches(spark, partials_root)
+    snap = snapshots.read_current(spark, compacted_root) if compacted_root else None
+    if snap is None:
+        return batches.select("chart", "item", "n")
+    upto = snap.agg(F.max("upto")).first()[0]
+    newer = batches.filter(F.col("batch_id") > upto).select("chart", "item", "n")
+    return snap.select("chart", "item", "n").unionByName(newer)
+
+
+def compact_partials(spark: SparkSession, partials_root: str, compacted_root: str) -> DataFrame:
+    """Fold every batch written so far into a new snapshot of summed counts, so reads of a
+    long-running stream touch one snapshot and the few batches written since. Batch folders
+    stay in place; the snapshot records the last batch it includes (`upto`), and batches
+    written while it runs have larger ids, so they are read later and never twice."""
+    batches = _batches(spark, partials_root)
+    upto = batches.agg(F.max("batch_id")).first()[0]
+    snap = snapshots.read_current(spark, compacted_root)
+    if upto is None:
+        return read_partials(spark, partials_root, compacted_root)
+    since = snap.agg(F.max("upto")).first()[0] if snap is not None else -1
+    if since is not None and since >= upto:
+        return read_partials(spark, partials_root, compacted_root)
+    folded = batches.filter((F.col("batch_id") > since) & (F.col("batch_id") <= upto)).select("chart", "item", "n")
+    if snap is not None:
+        folded = snap.select("chart", "item", "n").unionByName(folded)
+    summed = (folded.groupBy("chart", "item").agg(F.sum("n").cast("bigint").alias("n"))
+              .withColumn("upto", F.lit(upto)))
+    snapshots.replace(spark, compacted_root, summed)
+    return read_partials(spark, partials_root, compacted_root)

@@ -171,3 +171,31 @@ def test_late_record_is_stored_and_totalled_but_not_windowed(spark, mid_dir, tmp
     assert store.count() == 5
     totals = dashboard_from_partials(read_partials(spark, f"{out}/partials"))
     assert totals.filter(F.col("chart") == "chatter").first()["n"] == 5
+
+
+def test_compacted_partials_give_the_same_dashboard(spark, mid_dir, tmp_path):
+    from chatpulse.streaming.dashboard import compact_partials, dashboard_from_partials, read_partials
+    from chatpulse.streaming.scoring import score_records as score
+    lex = load_lexicon(spark, mid_dir)
+    topic = file_topic_batch(spark, mid_dir)
+    staged, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    halves = topic.randomSplit([0.5, 0.5], seed=7)
+    from chatpulse.streaming.dashboard import start_dashboard_stream
+
+    def run():
+        stream = score(topic_files_stream(spark, f"{staged}/*/*.parquet"), lex)
+        start_dashboard_stream(stream.filter(F.col("reject_reason").isNull()), f"{out}/partials",
+                               f"{out}/ck").awaitTermination()
+
+    halves[0].write.parquet(f"{staged}/a")
+    run()
+    before = rows_of_spark(dashboard_from_partials(read_partials(spark, f"{out}/partials")))
+    compact_partials(spark, f"{out}/partials", f"{out}/compacted")
+    assert rows_of_spark(dashboard_from_partials(read_partials(spark, f"{out}/partials", f"{out}/compacted"))) == before
+    halves[1].write.parquet(f"{staged}/b")
+    run()
+    full = rows_of_spark(dashboard_from_partials(read_partials(spark, f"{out}/partials")))
+    assert rows_of_spark(dashboard_from_partials(read_partials(spark, f"{out}/partials", f"{out}/compacted"))) == full
+    compact_partials(spark, f"{out}/partials", f"{out}/compacted")
+    compact_partials(spark, f"{out}/partials", f"{out}/compacted")
+    assert rows_of_spark(dashboard_from_partials(read_partials(spark, f"{out}/partials", f"{out}/compacted"))) == full
