@@ -3,7 +3,7 @@ the document store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.operators.payload import RECORD_FIELDS, parse_payload, with_event_time
@@ -100,3 +100,39 @@ def backfill_store_from_topic(spark: SparkSession, data_dir: str, out_dir: str |
     for _ in range(2):
         result = backfill(spark, file_topic_batch(spark, data_dir), f"{out}/store", f"{out}/quarantine", lexicon)
     return result
+
+
+WATERMARK_SECONDS = 600
+
+
+def late_records_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel (lower-cased) and UTC day of event time: accepted records with an event
+    time, how many arrived late and the largest lateness in seconds.
+
+    A record is late when its event time is more than 10 minutes below the newest event time
+    among records with an earlier broker timestamp: the records a 10-minute watermark drops.
+    The newest earlier event time is a running maximum in broker order, computed per broker
+    minute (a window inside each minute) plus the maximum of all earlier minutes (a small
+    per-minute table), so no single task orders the whole topic.
+    """
+    ensure_utc(spark)
+    topic = file_topic_batch(spark, data_dir).select("timestamp", "value").withColumnRenamed(
+        "timestamp", "broker_time")
+    recs = (with_event_time(parse_payload(topic))
+            .filter(F.col("reject_reason").isNull() & F.col("event_time").isNotNull())
+            .select(F.unix_micros("broker_time").alias("broker_us"), "event_time", "channel")
+            .withColumn("minute", F.floor(F.col("broker_us") / 60_000_000)))
+    within = Window.partitionBy("minute").orderBy("broker_us").rangeBetween(Window.unboundedPreceding, -1)
+    per_minute = recs.groupBy("minute").agg(F.max("event_time").alias("minute_max"))
+    earlier = per_minute.withColumn("before", F.max("minute_max").over(
+        Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))).select("minute", "before")
+    newest = F.greatest(F.max("event_time").over(within), F.col("before"))
+    lateness = (F.unix_micros(newest) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    # One row per broker minute: adaptive execution broadcasts it when its measured size is
+    # small and shuffles it otherwise.
+    flagged = (recs.join(earlier, "minute")
+               .withColumn("lateness", lateness)
+               .withColumn("late", F.coalesce(F.col("lateness") > WATERMARK_SECONDS, F.lit(False))))
+    return (flagged.groupBy(F.lower("channel").alias("channel"), F.to_date("event_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("late"), 1)).alias("late"),
+                 F.max(F.when(F.col("late"), F.col("lateness"))).alias("max_late_seconds")))

@@ -130,3 +130,40 @@ def test_parse_rules_on_built_payloads(spark):
         assert got[i]["reject_reason"] == reason, v
         for f in FIELDS:
             assert got[i][f] == (fields[f] if fields else None), (v, f)
+
+
+def test_late_records_match_brute_force(spark, folder):
+    want = {}
+    recs = []
+    for r in _topic(spark, folder):
+        reason, fields = brute_parse(r["value"])
+        if reason:
+            continue
+        et = brute_event_time(fields["timestamp"])
+        if et is None:
+            continue
+        recs.append((r["timestamp"].replace(tzinfo=None), et, fields["channel"]))
+    recs.sort(key=lambda x: x[0])
+    newest, i = None, 0
+    flags = []
+    while i < len(recs):
+        j = i
+        while j < len(recs) and recs[j][0] == recs[i][0]:
+            j += 1
+        for b, et, ch in recs[i:j]:
+            late = newest is not None and (newest - et).total_seconds() > 600
+            flags.append((ch, et, late, (newest - et).total_seconds() if late else None))
+        for b, et, ch in recs[i:j]:
+            newest = et if newest is None or et > newest else newest
+        i = j
+    for ch, et, late, lat in flags:
+        key = (ch.lower() if ch is not None else None, et.date())
+        n, k, mx = want.get(key, (0, 0, None))
+        want[key] = (n + 1, k + late, mx if not late else max(mx or 0, lat))
+    got = {(r["channel"], r["day"]): (r["records"], r["late"], r["max_late_seconds"])
+           for r in tp.late_records_by_channel_daily(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key in want:
+        assert got[key][:2] == want[key][:2], key
+        if want[key][2] is not None:
+            assert got[key][2] == pytest.approx(want[key][2], abs=1e-6)
