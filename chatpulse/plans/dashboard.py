@@ -550,3 +550,27 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
         chart(spark, clean).write.mode("overwrite").parquet(path)
         summary.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(summary, "chart string, rows bigint, path string")
+
+
+def weekly_toxicity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel (case-insensitive) and ISO week (weeks start on Monday, UTC): scored
+    messages, toxic share, and the change in toxic share from the channel's previous week with
+    messages, to flag channels that are getting worse. The window per channel runs over its
+    weekly rows only, a few dozen a year."""
+    m = (with_band(with_time(_docs(spark, data_dir, "channel", "timestamp", "sentiment_score")))
+         .filter(F.col("channel").isNotNull() & F.col("event_time").isNotNull() & F.col("score").isNotNull()))
+    per = m.groupBy(channel_key().alias("channel"),
+                    F.to_date(F.date_trunc("week", "event_time")).alias("week")).agg(
+        F.count(F.lit(1)).alias("scored"), F.count(F.when(F.col("band") == TOXIC, 1)).alias("toxic_n"))
+    per = per.withColumn("toxic_share", F.col("toxic_n") / F.col("scored"))
+    prev = F.lag("toxic_share").over(Window.partitionBy("channel").orderBy("week"))
+    return per.withColumn("change", F.col("toxic_share") - prev)
+
+
+WEEKLY_TOXICITY_TREND_SQL = STORED_MESSAGES_SQL + """
+, w AS (SELECT lchannel AS channel, CAST(date_trunc('week', event_time) AS DATE) AS week,
+               count(*) AS scored, count(*) FILTER (WHERE band = 'toxic') AS toxic_n
+        FROM m WHERE channel IS NOT NULL AND event_time IS NOT NULL AND score IS NOT NULL GROUP BY ALL)
+SELECT channel, week, scored, toxic_n, toxic_n / scored AS toxic_share,
+       toxic_n / scored - lag(toxic_n / scored) OVER (PARTITION BY channel ORDER BY week) AS change
+FROM w"""

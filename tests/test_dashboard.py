@@ -32,6 +32,7 @@ EXACT = [
     (d.top_keywords_no_stopwords, d.TOP_KEYWORDS_NO_STOPWORDS_SQL),
     (d.top_toxic_keywords, d.TOP_TOXIC_KEYWORDS_SQL),
     (d.top_messages, d.TOP_MESSAGES_SQL),
+    (d.weekly_toxicity_trend, d.WEEKLY_TOXICITY_TREND_SQL),
 ]
 
 
