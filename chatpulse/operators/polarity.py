@@ -20,6 +20,7 @@ to the lexicon table and an aggregation; it serves lexicons too large to inline.
 from __future__ import annotations
 
 import json
+import zlib
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,25 +38,23 @@ def _lexicon_lookup(spark, lex: Lexicon):
     """A function token -> struct<tw: term weights, mw: modifier weight, neg: is negator>.
 
     A map lookup scans its keys one by one, so the lexicon is split into hash buckets of
-    about one entry each: the token's Spark hash picks the bucket, and only that small map
-    is scanned. Spark itself computes the keys' buckets, so both sides hash alike. The
-    buckets are written as one JSON string and parsed by from_json, which the optimizer
-    folds into a constant once per query.
+    about one entry each: the CRC-32 of the token's UTF-8 bytes picks the bucket, and only
+    that small map is scanned. Spark's crc32 and Python's zlib.crc32 agree, so the driver
+    places the keys without a Spark job. The buckets are written as one JSON string and
+    parsed by from_json, which the optimizer folds into a constant once per query.
     """
     keys = sorted(set(lex.terms) | set(lex.modifiers) | set(lex.negators))
     n_buckets = 16
     while n_buckets < 2 * len(keys):
         n_buckets *= 2
     buckets = [{} for _ in range(n_buckets)]
-    if keys:
-        placed = (spark.createDataFrame([(k,) for k in keys], "k string")
-                  .select("k", F.pmod(F.hash("k"), F.lit(n_buckets)).alias("b")).collect())
-        for row in placed:
-            k = row["k"]
-            buckets[row["b"]][k] = {"tw": list(lex.terms[k]) if k in lex.terms else None,
-                                    "mw": lex.modifiers.get(k), "neg": k in lex.negators}
+    for k in keys:
+        buckets[zlib.crc32(k.encode("utf-8")) % n_buckets][k] = {
+            "tw": list(lex.terms[k]) if k in lex.terms else None,
+            "mw": lex.modifiers.get(k), "neg": k in lex.negators}
     table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{ENTRY_TYPE}>>")
-    return lambda t: F.try_element_at(F.get(table, F.pmod(F.hash(t), F.lit(n_buckets))), t)
+    return lambda t: F.try_element_at(
+        F.get(table, F.pmod(F.crc32(t.cast("binary")), F.lit(n_buckets)).cast("int")), t)
 
 
 def _clamp(x: Column) -> Column:
