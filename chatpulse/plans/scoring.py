@@ -3,8 +3,6 @@ and comparisons with other scorers."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,6 @@ from chatpulse.session import ensure_utc, work_dir
 from chatpulse.sinks import snapshots
 from chatpulse.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
-
 def polarity_sql(source_sql: str, key: str = "doc_id", text: str = "message") -> str:
     """DuckDB SQL giving (key, polarity) for the rows of `source_sql` by the lexicon rules."""
     return rf"""
