@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.operators.topk import top_k
 from chatpulse.sinks.batches import write_batch
+from chatpulse.streaming.state import state_width
 
 
 def start_chatter_counts(records_stream: DataFrame, updates_root: str, checkpoint: str,
@@ -25,7 +26,8 @@ def start_chatter_counts(records_stream: DataFrame, updates_root: str, checkpoin
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_width(records_stream.sparkSession):
+        return writer.start()
 
 
 def current_counts(spark: SparkSession, updates_root: str) -> DataFrame:

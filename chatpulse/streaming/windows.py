@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.functions.bands import band
+from chatpulse.streaming.state import state_width
 
 WINDOW = "10 minutes"
 WATERMARK = "10 minutes"
@@ -60,4 +61,5 @@ def start_append(series: DataFrame, out_dir: str, checkpoint: str, available_now
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_width(series.sparkSession):
+        return writer.start()
