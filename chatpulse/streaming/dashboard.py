@@ -16,6 +16,7 @@ from chatpulse.functions.bands import band
 from chatpulse.functions.text import words
 from chatpulse.operators.topk import top_k
 from chatpulse.sinks import snapshots
+from chatpulse.sinks.paths import exists
 from chatpulse.sinks.batches import write_batch
 
 BAND, CHATTER, KEYWORD = "band", "chatter", "keyword"
@@ -59,14 +60,9 @@ def dashboard_from_partials(partials: DataFrame, chatters: int = 100, keywords:
     return bands.select(*cols).unionByName(top_users.select(*cols)).unionByName(top_words.select(*cols))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def _batches(spark: SparkSession, partials_root: str) -> DataFrame:
     """Per-batch partials with their batch_id; the root holds only batch_id=N folders."""
-    if not _exists(spark, partials_root):
+    if not exists(spark, partials_root):
         return spark.createDataFrame([], PARTIAL_SCHEMA + ", batch_id int")
     return spark.read.parquet(partials_root).select("chart", "item", "n", "batch_id")
 
