@@ -61,11 +61,12 @@ def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def debug_tee(spark: SparkSession, data_dir: str, out_dir: str | None = None, console: bool = True) -> DataFrame:
-    """Pass parsed topic records through unchanged while printing every one.
+    """Pass parsed topic records through unchanged while copying every one to readable output.
 
-    The topic is read as a stream; each micro-batch's accepted records are written to the
-    pass-through folder and printed to the console as JSON lines. Returns the pass-through
-    records.
+    The topic is read as a stream. Each micro-batch's accepted records are written to the
+    pass-through folder (Parquet) and, by the executors, to a readable JSON-lines copy under
+    `<out>/readable`; with `console`, that copy is also printed on the console, one
+    partition at a time. Returns the pass-through records.
     """
     out = out_dir or work_dir(spark, "debug_tee")
     cols = [*KEY_COLUMNS, *RECORD_FIELDS]
@@ -73,8 +74,10 @@ def debug_tee(spark: SparkSession, data_dir: str, out_dir: str | None = None, co
     def each(batch: DataFrame, batch_id: int) -> None:
         records = batch.filter(F.col("reject_reason").isNull()).select(*cols)
         write_batch(records, f"{out}/records", batch_id)
+        passed = spark.read.parquet(f"{out}/records/batch_id={batch_id}")
+        write_batch(passed, f"{out}/readable", batch_id, fmt="json", options={"ignoreNullFields": "false"})
         if console:
-            print_records(spark.read.parquet(f"{out}/records/batch_id={batch_id}"))
+            print_records(spark.read.text(f"{out}/readable/batch_id={batch_id}"), as_text=True)
 
     query = (parse_payload(file_topic_stream(spark, data_dir)).writeStream.foreachBatch(each)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())

@@ -107,6 +107,8 @@ def test_debug_tee_prints_every_record(spark, mid_dir, tmp_path, capfd):
     got = tp.debug_tee(spark, mid_dir, str(tmp_path / "tee"))
     printed = [line for line in capfd.readouterr().out.splitlines() if line.startswith("{")]
     assert len(printed) == got.count()
+    readable = spark.read.json(str(tmp_path / "tee" / "readable"))
+    assert readable.count() == got.count()
     assert got.count() == tp.parse_chat_json(spark, mid_dir).filter(F.col("reject_reason").isNull()).count()
 
 
