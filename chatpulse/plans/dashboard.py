@@ -574,3 +574,51 @@ WEEKLY_TOXICITY_TREND_SQL = STORED_MESSAGES_SQL + """
 SELECT channel, week, scored, toxic_n, toxic_n / scored AS toxic_share,
        toxic_n / scored - lag(toxic_n / scored) OVER (PARTITION BY channel ORDER BY week) AS change
 FROM w"""
+
+
+def first_message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do newcomers start toxic, and do they stay? Per band of users' first scored message:
+    users, users who wrote again, their later messages, the later messages' mean score and
+    toxic share.
+
+    A user's first message is the earliest by event time (ties: smallest doc_id). Per-user
+    totals over all messages are hash aggregates; the first message is found by joining on
+    (username, first time), so a very active user's messages spread over many keys, and its
+    contribution is subtracted from the totals instead of joining every message again.
+    """
+    m = (with_band(with_time(_docs(spark, data_dir, "username", "timestamp", "sentiment_score")))
+         .filter(F.col("username").isNotNull() & F.col("event_time").isNotNull() & F.col("score").isNotNull())
+         .withColumn("toxic", F.when(F.col("band") == TOXIC, 1).otherwise(0)))
+    totals = m.groupBy("username").agg(
+        F.min("event_time").alias("event_time"), F.count(F.lit(1)).alias("n"),
+        F.sum("score").alias("score_sum"), F.sum("toxic").alias("toxic_sum"))
+    at_first = m.join(totals.select("username", "event_time"), ["username", "event_time"])
+    first = at_first.groupBy("username").agg(
+        F.min(F.struct("doc_id", "band", "score", "toxic")).alias("f"))
+    per_user = totals.join(first, "username").select(
+        F.col("f.band").alias("first_band"), (F.col("n") - 1).alias("later_n"),
+        (F.col("score_sum") - F.col("f.score")).alias("later_sum"),
+        (F.col("toxic_sum") - F.col("f.toxic")).alias("later_toxic"))
+    per = per_user.groupBy("first_band").agg(
+        F.count(F.lit(1)).alias("users"), F.count(F.when(F.col("later_n") > 0, 1)).alias("returning_users"),
+        F.sum("later_n").alias("later_messages"), F.sum("later_sum").alias("later_sum"),
+        F.sum("later_toxic").alias("later_toxic"))
+    return per.select(
+        "first_band", "users", "returning_users", "later_messages",
+        F.when(F.col("later_messages") > 0, F.col("later_sum") / F.col("later_messages")).alias("later_mean_score"),
+        F.when(F.col("later_messages") > 0, F.col("later_toxic") / F.col("later_messages")).alias("later_toxic_share"))
+
+
+FIRST_MESSAGE_SENTIMENT_SQL = STORED_MESSAGES_SQL + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY username ORDER BY event_time, doc_id) AS k,
+               first_value(band) OVER (PARTITION BY username ORDER BY event_time, doc_id) AS first_band
+        FROM m WHERE username IS NOT NULL AND event_time IS NOT NULL AND score IS NOT NULL),
+u AS (SELECT username, any_value(first_band) AS first_band, count(*) FILTER (WHERE k > 1) AS later_n,
+             sum(score) FILTER (WHERE k > 1) AS later_sum,
+             count(*) FILTER (WHERE k > 1 AND band = 'toxic') AS later_toxic
+      FROM r GROUP BY username)
+SELECT first_band, count(*) AS users, count(*) FILTER (WHERE later_n > 0) AS returning_users,
+       sum(later_n) AS later_messages,
+       CASE WHEN sum(later_n) > 0 THEN sum(later_sum) / sum(later_n) END AS later_mean_score,
+       CASE WHEN sum(later_n) > 0 THEN sum(later_toxic) / sum(later_n) END AS later_toxic_share
+FROM u GROUP BY first_band"""

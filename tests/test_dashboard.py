@@ -33,6 +33,7 @@ EXACT = [
     (d.top_toxic_keywords, d.TOP_TOXIC_KEYWORDS_SQL),
     (d.top_messages, d.TOP_MESSAGES_SQL),
     (d.weekly_toxicity_trend, d.WEEKLY_TOXICITY_TREND_SQL),
+    (d.first_message_sentiment, d.FIRST_MESSAGE_SENTIMENT_SQL),
 ]
 
 
