@@ -201,3 +201,20 @@ def test_compacted_partials_give_the_same_dashboard(spark, mid_dir, tmp_path):
     compact_partials(spark, f"{out}/partials", f"{out}/compacted")
     compact_partials(spark, f"{out}/partials", f"{out}/compacted")
     assert rows_of_spark(dashboard_from_partials(read_partials(spark, f"{out}/partials", f"{out}/compacted"))) == full
+
+
+def test_compacted_store_equals_the_batches(spark, mid_dir, batch_store, tmp_path):
+    from chatpulse.streaming.scoring import compact_store
+    lex = load_lexicon(spark, mid_dir)
+    staged, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    halves = file_topic_batch(spark, mid_dir).randomSplit([0.5, 0.5], seed=3)
+    halves[0].write.parquet(f"{staged}/a")
+    st.run_scoring(topic_files_stream(spark, f"{staged}/*/*.parquet"), lex, out)
+    compact_store(spark, f"{out}/store", f"{out}/compacted")
+    halves[1].write.parquet(f"{staged}/b")
+    st.run_scoring(topic_files_stream(spark, f"{staged}/*/*.parquet"), lex, out)
+    want = rows_of_spark(batch_store)
+    assert rows_of_spark(read_store(spark, f"{out}/store", f"{out}/compacted")) == want
+    compact_store(spark, f"{out}/store", f"{out}/compacted")
+    compact_store(spark, f"{out}/store", f"{out}/compacted")
+    assert rows_of_spark(read_store(spark, f"{out}/store", f"{out}/compacted")) == want
