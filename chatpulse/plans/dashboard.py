@@ -111,7 +111,12 @@ FROM m WHERE band IS NOT NULL AND channel IS NOT NULL GROUP BY lchannel, band"""
 
 def sentiment_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored messages per 10-minute bucket and band."""
-    m = with_band(with_time(_docs(spark, data_dir, "timestamp", "sentiment_score")))
+    return heatmap_of(_docs(spark, data_dir, "timestamp", "sentiment_score"))
+
+
+def heatmap_of(docs: DataFrame) -> DataFrame:
+    """The heatmap over stored messages that are already one row per doc_id."""
+    m = with_band(with_time(docs))
     return (m.filter(F.col("event_time").isNotNull() & F.col("band").isNotNull())
             .groupBy("bucket_start", "band").agg(F.count(F.lit(1)).alias("n")))
 
@@ -151,7 +156,11 @@ WHERE username IS NOT NULL AND band IS NOT NULL GROUP BY ALL"""
 
 def score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per exact stored score (read as a double)."""
-    m = _docs(spark, data_dir, "sentiment_score").filter(F.col("sentiment_score").isNotNull())
+    return score_counts_of(_docs(spark, data_dir, "sentiment_score"))
+
+
+def score_counts_of(docs: DataFrame) -> DataFrame:
+    m = docs.filter(F.col("sentiment_score").isNotNull())
     return (m.groupBy(F.col("sentiment_score").cast("double").alias("sentiment_score"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -197,7 +206,11 @@ def approx_unique_messages_10m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and 10-minute bucket: messages and the user's running total."""
-    m = (with_time(_docs(spark, data_dir, "username", "timestamp"))
+    return cumulative_user_messages_of(_docs(spark, data_dir, "username", "timestamp"))
+
+
+def cumulative_user_messages_of(docs: DataFrame) -> DataFrame:
+    m = (with_time(docs)
          .filter(F.col("username").isNotNull() & F.col("event_time").isNotNull()))
     per = m.groupBy("username", "bucket_start").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("username").orderBy("bucket_start").rowsBetween(
@@ -226,7 +239,11 @@ FROM (SELECT bucket_start, count(*) AS n FROM m WHERE event_time IS NOT NULL GRO
 
 def cumulative_scored_10m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 10-minute bucket: distinct texts, scored messages and the running scored count."""
-    m = (with_time(_docs(spark, data_dir, "timestamp", "message", "sentiment_score"))
+    return cumulative_scored_10m_of(_docs(spark, data_dir, "timestamp", "message", "sentiment_score"))
+
+
+def cumulative_scored_10m_of(docs: DataFrame) -> DataFrame:
+    m = (with_time(docs)
          .filter(F.col("event_time").isNotNull()))
     per = m.groupBy("bucket_start").agg(F.count_distinct("message").alias("unique_messages"),
                                         F.count("sentiment_score").alias("scored"))
@@ -368,7 +385,11 @@ FROM (SELECT CAST(first_seen AS DATE) AS day, count(*) AS new_users
 
 def top_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most active usernames, ties by username."""
-    m = _docs(spark, data_dir, "username").filter(F.col("username").isNotNull())
+    return top_chatters_of(_docs(spark, data_dir, "username"))
+
+
+def top_chatters_of(docs: DataFrame) -> DataFrame:
+    m = docs.filter(F.col("username").isNotNull())
     per = m.groupBy("username").agg(F.count(F.lit(1)).alias("n"))
     return top_k(per, "username", "n", 100).select("rank", "username", "n")
 
@@ -438,7 +459,11 @@ FROM m WHERE username IS NOT NULL GROUP BY username"""
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used lower-cased words; every occurrence counts."""
-    per = _keyword_counts(_docs(spark, data_dir, "message"))
+    return top_keywords_of(_docs(spark, data_dir, "message"))
+
+
+def top_keywords_of(docs: DataFrame) -> DataFrame:
+    per = _keyword_counts(docs)
     return top_k(per, "keyword", "n", 10).select("rank", "keyword", "n")
 
 
@@ -521,33 +546,35 @@ def approx_score_quantiles_by_channel(spark: SparkSession, data_dir: str) -> Dat
 # ---------------------------------------------------------------------------------------
 # All six charts in one run
 
+# The six community-health charts, as functions of stored messages that are already one row
+# per doc_id.
 DASHBOARD_CHARTS = {
-    "sentiment_heatmap": sentiment_heatmap,
-    "score_counts": score_counts,
-    "cumulative_user_messages": cumulative_user_messages,
-    "top_keywords": top_keywords,
-    "top_chatters": top_chatters,
-    "cumulative_scored_10m": cumulative_scored_10m,
+    "sentiment_heatmap": heatmap_of,
+    "score_counts": score_counts_of,
+    "cumulative_user_messages": cumulative_user_messages_of,
+    "top_keywords": top_keywords_of,
+    "top_chatters": top_chatters_of,
+    "cumulative_scored_10m": cumulative_scored_10m_of,
 }
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the six community-health chart tables from the document store in one run.
 
-    The store is deduplicated once and written as a table (which also cuts the lineage), every
-    chart is computed from that table and written under `<out>/charts/<chart>`. Returns one
-    row per chart: chart, rows, path.
+    The store is deduplicated once and written as a table (which also cuts the lineage); every
+    chart reads that table without deduplicating again and is written under
+    `<out>/charts/<chart>`. Returns one row per chart: chart, rows, path.
     """
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "dashboard")
-    clean = f"{out}/store"
+    clean = f"{out}/store/sentiment_docs.parquet"
     (stored_messages(read_table(spark, data_dir, "sentiment_docs"), "username", "message", "timestamp",
                      "channel", "sentiment_score")
-     .write.mode("overwrite").parquet(f"{clean}/sentiment_docs.parquet"))
+     .write.mode("overwrite").parquet(clean))
     summary = []
     for name, chart in DASHBOARD_CHARTS.items():
         path = f"{out}/charts/{name}"
-        chart(spark, clean).write.mode("overwrite").parquet(path)
+        chart(spark.read.parquet(clean)).write.mode("overwrite").parquet(path)
         summary.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(summary, "chart string, rows bigint, path string")
 

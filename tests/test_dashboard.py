@@ -111,3 +111,14 @@ def test_approx_quantiles_within_bounds(spark, mid_dir):
         positions = [i + 1 for i, x in enumerate(xs) if x == pytest.approx(r["score"], abs=1e-9)]
         assert positions
         assert min(abs(p - r["q"] * n) for p in positions) <= max(0.01 * n, 1)
+
+
+def test_refresh_writes_the_six_charts_as_the_single_queries(spark, mid_dir, tmp_path):
+    from tests.oracle import rows_of_spark
+    out = str(tmp_path / "dash")
+    summary = {r["chart"]: r for r in d.refresh_dashboard(spark, mid_dir, out).collect()}
+    assert set(summary) == set(d.DASHBOARD_CHARTS)
+    for name in summary:
+        written = spark.read.parquet(summary[name]["path"])
+        single = getattr(d, name)(spark, mid_dir)
+        assert rows_of_spark(written.select(*single.columns)) == rows_of_spark(single)
