@@ -3,6 +3,7 @@ the document store."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,10 +88,18 @@ def debug_tee(spark: SparkSession, data_dir: str, out_dir: str | None = None, co
 
 def backfill(spark: SparkSession, topic: DataFrame, store_root: str, quarantine_root: str, lexicon) -> DataFrame:
     """Score a batch of topic records and merge them into the store on (partition, offset);
-    rejected records are merged into the quarantine the same way. Idempotent."""
-    scored = score_records(topic, lexicon)
-    snapshots.merge_into(spark, quarantine_root, rejected(scored), KEY_COLUMNS)
-    merged = snapshots.merge_into(spark, store_root, accepted(scored), KEY_COLUMNS, ["event_date"])
+    rejected records are merged into the quarantine the same way. Idempotent.
+
+    Both merges read the scored records twice (keys for the anti join, rows for the union),
+    so they are persisted for the run: the topic is scanned and parsed once. A lost
+    executor's blocks are recomputed from the topic.
+    """
+    scored = score_records(topic, lexicon).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        snapshots.merge_into(spark, quarantine_root, rejected(scored), KEY_COLUMNS)
+        merged = snapshots.merge_into(spark, store_root, accepted(scored), KEY_COLUMNS, ["event_date"])
+    finally:
+        scored.unpersist()
     return merged.select(*STORE_COLUMNS)
 
 
