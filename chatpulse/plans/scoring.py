@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.bands import band
 from chatpulse.functions.text import words
-from chatpulse.operators.lexicon import Lexicon, LexiconTooLarge, lexicon_problems
+from chatpulse.operators.lexicon import INLINE_LIMIT, Lexicon, LexiconTooLarge, lexicon_problems
 from chatpulse.operators.moderation import verdicts
 from chatpulse.operators.polarity import SCALE, score_by_join, with_polarity
 from chatpulse.operators.stored import channel_key, stored_messages
@@ -53,16 +53,17 @@ SELECT src.{key} AS {key},
 FROM src LEFT JOIN agg ON agg.k = src.{key}"""
 
 
-def load_lexicon(spark: SparkSession, data_dir: str, strict: bool = False) -> Lexicon:
+def load_lexicon(spark: SparkSession, data_dir: str, strict: bool = False,
+                 inline_limit: int = INLINE_LIMIT) -> Lexicon:
     """Read, validate and inline the lexicon table (warns about broken rules)."""
-    return Lexicon.from_table(read_table(spark, data_dir, "lexicon"), strict=strict)
+    return Lexicon.from_table(read_table(spark, data_dir, "lexicon"), strict=strict, limit=inline_limit)
 
 
 def score_text(spark: SparkSession, data_dir: str, df: DataFrame, key_cols: list[str], text_col: str,
-               out_col: str = "polarity") -> DataFrame:
-    """Add the polarity of `text_col`; a lexicon too large to inline is joined instead."""
+               out_col: str = "polarity", inline_limit: int = INLINE_LIMIT) -> DataFrame:
+    """Add the polarity of `text_col`; a lexicon over `inline_limit` rows is joined instead."""
     try:
-        return with_polarity(df, text_col, load_lexicon(spark, data_dir), out_col)
+        return with_polarity(df, text_col, load_lexicon(spark, data_dir, inline_limit=inline_limit), out_col)
     except LexiconTooLarge:
         scores = score_by_join(df, key_cols, text_col, read_table(spark, data_dir, "lexicon"), out_col)
         return df.join(scores, key_cols)

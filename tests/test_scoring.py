@@ -98,3 +98,13 @@ def test_original_scorer_parity_counts_all_scored(spark, mid_dir):
     want = con.execute("""SELECT count(*) FROM (SELECT DISTINCT doc_id, message, sentiment_score
         FROM sentiment_docs) WHERE message IS NOT NULL AND sentiment_score IS NOT NULL""").fetchone()[0]
     assert out.agg(F.sum("n")).first()[0] == want
+
+
+def test_oversized_lexicon_falls_back_to_the_join(spark, folder):
+    from chatpulse.operators.stored import stored_messages
+    docs = stored_messages(spark.read.parquet(os.path.join(folder, "sentiment_docs.parquet")), "message")
+    inline = sc.score_text(spark, folder, docs, ["doc_id"], "message")
+    joined = sc.score_text(spark, folder, docs, ["doc_id"], "message", inline_limit=10)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan
+    assert rows_of_spark(inline.select("doc_id", "polarity")) == rows_of_spark(joined.select("doc_id", "polarity"))
