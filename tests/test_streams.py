@@ -218,3 +218,17 @@ def test_compacted_store_equals_the_batches(spark, mid_dir, batch_store, tmp_pat
     compact_store(spark, f"{out}/store", f"{out}/compacted")
     compact_store(spark, f"{out}/store", f"{out}/compacted")
     assert rows_of_spark(read_store(spark, f"{out}/store", f"{out}/compacted")) == want
+
+
+def test_index_writer_appends_with_topic_position_as_id(spark, mid_dir, tmp_path):
+    # Without an index connector on the classpath, the JSON file source stands in for one.
+    from chatpulse.streaming.scoring import accepted, index_writer
+    scored = score_records(file_topic_batch(spark, mid_dir), load_lexicon(spark, mid_dir))
+    path = str(tmp_path / "index")
+    write = index_writer("json", {"path": path})
+    write(accepted(scored))
+    got = spark.read.json(path)
+    assert got.count() == accepted(scored).count()
+    assert got.select("record_id").distinct().count() == got.count()
+    first = got.orderBy("partition", "offset").first()
+    assert first["record_id"] == f"{first['partition']}-{first['offset']}"
