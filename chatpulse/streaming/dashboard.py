@@ -16,6 +16,7 @@ from chatpulse.functions.bands import band
 from chatpulse.functions.text import words
 from chatpulse.operators.topk import top_k
 from chatpulse.sinks import snapshots
+from chatpulse.sinks.snapshots import folded_upto
 from chatpulse.sinks.paths import exists
 from chatpulse.sinks.batches import write_batch
 
@@ -74,7 +75,7 @@ def read_partials(spark: SparkSession, partials_root: str, compacted_root: str |
     snap = snapshots.read_current(spark, compacted_root) if compacted_root else None
     if snap is None:
         return batches.select("chart", "item", "n")
-    upto = snap.agg(F.max("upto")).first()[0]
+    upto = folded_upto(snap)
     newer = batches.filter(F.col("batch_id") > upto).select("chart", "item", "n")
     return snap.select("chart", "item", "n").unionByName(newer)
 
@@ -89,7 +90,7 @@ def compact_partials(spark: SparkSession, partials_root: str, compacted_root: st
     snap = snapshots.read_current(spark, compacted_root)
     if upto is None:
         return read_partials(spark, partials_root, compacted_root)
-    since = snap.agg(F.max("upto")).first()[0] if snap is not None else -1
+    since = folded_upto(snap) if snap is not None else -1
     if since is not None and since >= upto:
         return read_partials(spark, partials_root, compacted_root)
     folded = batches.filter((F.col("batch_id") > since) & (F.col("batch_id") <= upto)).select("chart", "item", "n")
