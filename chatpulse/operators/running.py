@@ -35,3 +35,23 @@ def running_total(series: DataFrame, order_col: str, value_col: str, out_col: st
                        [*partition_cols, "__block"])
             .withColumn(out_col, (F.col("__inner") + F.col("__offset")).cast("bigint"))
             .drop("__block", "__inner", "__offset"))
+
+
+def running_max_before(series: DataFrame, order_col: str, value_col: str, out_col: str,
+                       block: F.Column) -> DataFrame:
+    """Add `out_col` = max of `value_col` over rows strictly before this one in `order_col`
+    order (null for the first row). `order_col` must be unique.
+
+    Same scheme as `running_total`: a window inside each block, the maximum of all earlier
+    blocks from a one-row-per-block table, and the larger of the two.
+    """
+    keyed = (series.withColumn("__block", block).filter(F.col("__block").isNotNull())
+             .repartition("__block"))
+    within = Window.partitionBy("__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inner = keyed.withColumn("__inner", F.max(value_col).over(within))
+    block_max = keyed.groupBy("__block").agg(F.max(value_col).alias("__block_max"))
+    before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = block_max.withColumn("__offset", F.max("__block_max").over(before))
+    return (inner.join(offsets.select("__block", "__offset"), "__block")
+            .withColumn(out_col, F.greatest("__inner", "__offset"))
+            .drop("__block", "__inner", "__offset"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.operators.payload import RECORD_FIELDS, parse_payload, with_event_time
+from chatpulse.operators.running import running_max_before
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import ensure_utc, work_dir
 from chatpulse.sinks import snapshots
@@ -124,8 +125,9 @@ def late_records_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFra
     A record is late when its event time is more than 10 minutes below the newest event time
     among records with an earlier broker timestamp: the records a 10-minute watermark drops.
     The newest earlier event time is a running maximum in broker order, computed per broker
-    minute (a window inside each minute) plus the maximum of all earlier minutes (a small
-    per-minute table), so no single task orders the whole topic.
+    minute (a window inside each minute) plus the maximum of all earlier minutes (a
+    one-row-per-minute table, itself scanned per day), so no single task orders the whole
+    topic.
     """
     ensure_utc(spark)
     topic = file_topic_batch(spark, data_dir).select("timestamp", "value").withColumnRenamed(
@@ -136,8 +138,9 @@ def late_records_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFra
             .withColumn("minute", F.floor(F.col("broker_us") / 60_000_000)))
     within = Window.partitionBy("minute").orderBy("broker_us").rangeBetween(Window.unboundedPreceding, -1)
     per_minute = recs.groupBy("minute").agg(F.max("event_time").alias("minute_max"))
-    earlier = per_minute.withColumn("before", F.max("minute_max").over(
-        Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))).select("minute", "before")
+    # Newest event time of all earlier minutes, per day block so no task orders every minute.
+    earlier = running_max_before(per_minute, "minute", "minute_max", "before",
+                                 F.floor(F.col("minute") / 1440)).select("minute", "before")
     newest = F.greatest(F.max("event_time").over(within), F.col("before"))
     lateness = (F.unix_micros(newest) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     # One row per broker minute: adaptive execution broadcasts it when its measured size is
