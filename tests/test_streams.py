@@ -232,3 +232,14 @@ def test_index_writer_appends_with_topic_position_as_id(spark, mid_dir, tmp_path
     assert got.select("record_id").distinct().count() == got.count()
     first = got.orderBy("partition", "offset").first()
     assert first["record_id"] == f"{first['partition']}-{first['offset']}"
+
+
+def test_streams_equal_batch_on_odd_rows(spark, data_root, tmp_path):
+    from chatpulse.operators.topk import top_k
+    odd = os.path.join(data_root, "odd")
+    store = tp.backfill_store_from_topic(spark, odd, str(tmp_path / "b"))
+    per = store.filter(F.col("username").isNotNull()).groupBy("username").agg(F.count(F.lit(1)).alias("n"))
+    assert rows_of_spark(st.stream_top_chatters(spark, odd, str(tmp_path / "t"))) == rows_of_spark(
+        top_k(per, "username", "n", 100).select("rank", "username", "n"))
+    assert rows_of_spark(st.stream_capture_events(spark, odd, str(tmp_path / "c"))) == rows_of_spark(
+        cp.capture_chat_events(spark, odd, str(tmp_path / "cb")))
