@@ -26,13 +26,18 @@ def written(df: DataFrame, job: str, **options) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each has about `text_bytes` of data: what a task derives from a
+    text takes many times its memory. A longer row comes alone."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * text_bytes / max(batch.nbytes, text_bytes)))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply a function from one Arrow batch to another to every batch of `df`."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
-    return df.mapInArrow(run, schema)
+    """Apply a function from one Arrow batch to another to every row of `df`, in small batches."""
+    return df.mapInArrow(lambda batches: map(function, small_batches(batches)), schema)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +50,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def take_ragged(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the slices values[offsets[r]:offsets[r + 1]] for r in `rows`; also the offsets of the result."""
-    starts = offsets[:-1][rows]
-    lengths = offsets[1:][rows] - starts
+    lengths = np.diff(offsets)[rows]
     out = np.zeros(len(rows) + 1, np.int64)
     np.cumsum(lengths, out=out[1:])
-    return values[np.repeat(starts - out[:-1], lengths) + np.arange(out[-1])], out
+    kind = np.int32 if max(out[-1], len(values)) < 2**31 else np.int64
+    index = np.repeat((offsets[:-1][rows] - out[:-1]).astype(kind), lengths)
+    index += np.arange(out[-1], dtype=kind)
+    return values[index], out

@@ -53,36 +53,38 @@ def features(text: str, good: bytes, bad: bytes, block_bytes: int) -> tuple[floa
     return 10 * (with_bad - with_good) / (with_bad + with_good), 10 * min(share, 0.3), 1.0
 
 
-def _sample(labelled: DataFrame, part: Column, rows: int) -> list:
-    """At most `rows` (label, block) of each label, those of the lowest hash."""
-    order = F.xxhash64("doc_id", "nr", F.lit("sample"))
-    picked = [labelled.where(part & (F.col("label") == label)).orderBy(order, "doc_id", "nr").limit(rows) for label in (0, 1)]
-    return picked[0].unionByName(picked[1]).select("label", "text").collect()
+def _lowest(rows: DataFrame, order: list[str], salt: str, limit: int) -> DataFrame:
+    """At most `limit` rows of each label, those of the lowest hash of the columns in `order`."""
+    picked = [rows.where(F.col("label") == label).orderBy(F.xxhash64(*order, F.lit(salt)), *order).limit(limit) for label in (0, 1)]
+    return picked[0].unionByName(picked[1])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample_rows: int = 3000,
                 dictionary_bytes: int = 112_640, block_bytes: int = 1024) -> QualityModel:
     """Learn from the documents that `labels` (doc_id, 0/1 label) marks; other labels are ignored.
 
-    The model sees a bounded sample: of each label at most `sample_rows` blocks of `block_bytes`
-    for the dictionaries, from one half of the labelled documents, and at most `sample_rows`
-    documents, each up to 16 such blocks from anywhere in it, from the other half for the
-    calibration. With fewer than 8 blocks or documents of either label there is nothing to learn
-    and every text scores 0.5."""
-    marked = texts(docs).join(labels.select(F.col("doc_id").cast("long"), F.col(label_col).cast("int").alias("label"))
-                              .where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id")
+    The model sees a bounded sample: of each label at most `sample_rows` documents, half of them
+    for the dictionaries and half for the calibration. The dictionaries are trained on at most
+    `sample_rows` blocks of `block_bytes` of each label, the calibration sees as many longer parts,
+    all taken from anywhere in the documents. With fewer than 8 of either label there is nothing
+    to learn and every text scores 0.5."""
+    marked = (labels.select(F.col("doc_id").cast("long"), F.col(label_col).cast("int").alias("label"))
+              .where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label")))
+    known = texts(docs).join(F.broadcast(_lowest(marked, ["doc_id"], "documents", sample_rows)), "doc_id")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
 
-    def cut(width: int):
+    def cut(part: Column, width: int) -> list:
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = [(i, k, l, b.decode("utf-8", "ignore")) for i, l, t in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "label", "text")))
-                    for k, b in enumerate(_blocks(t.encode(), width))]
-            return pa.RecordBatch.from_pylist([dict(zip(("doc_id", "nr", "label", "text"), r)) for r in rows],
-                                              schema=pa.schema([("doc_id", pa.int64()), ("nr", pa.int32()), ("label", pa.int32()), ("text", pa.string())]))
-        return map_arrow(marked.select("doc_id", "label", "text"), run, "doc_id long, nr int, label int, text string")
-
-    blocks = _sample(cut(block_bytes), half, sample_rows)
-    held = _sample(cut(16 * block_bytes), ~half, sample_rows)
+            rows = [(i, n, label, block.decode("utf-8", "ignore"))
+                    for i, label, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "label", "text")))
+                    for n, block in enumerate(_blocks(text.encode(), width))]
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
+                (pa.int64(), pa.int32(), pa.int32(), pa.string()))], names=["doc_id", "nr", "label", "text"])
+        blocks = map_arrow(known.where(part).select("doc_id", "label", "text"), run, "doc_id long, nr int, label int, text string")
+        return _lowest(blocks, ["doc_id", "nr"], "blocks", sample_rows).select("label", "text").collect()
+
+    blocks = cut(half, block_bytes)
+    held = cut(~half, 16 * block_bytes)
     if min(sum(r.label == label for r in rows) for rows in (blocks, held) for label in (0, 1)) < 8:
         return QualityModel(b"", b"", (0.0, 0.0, 0.0), block_bytes)
     bad, good = (_dictionary([r.text.encode() for r in blocks if r.label == label], dictionary_bytes) for label in (0, 1))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import quality, token_files, token_lexicon
+from chatpulse.llm import nearest_neighbours, quality, token_files, token_lexicon, top_k_search, vectors
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
-from chatpulse.sources.tables import read_table
+from chatpulse.sources.tables import read_table, table_path
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,16 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "token_files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"))
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def inner_product_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth embedding with all others, in whole numbers."""
+    rows = vectors.usable(spark.read.parquet(table_path(data_dir, "embeddings"))).withColumn(
+        "vector", F.transform("vector", lambda x: F.floor(256 * x)))
+    return top_k_search.exact_top_k(rows, rows.where("vec_id % 50 = 0"), k=5)
+
+
+def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest embeddings found for every fiftieth one, by cosine."""
+    rows = vectors.usable(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return nearest_neighbours.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), k=5)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chatpulse.llm.corpus import map_arrow, texts
-from chatpulse.llm.tokens import encode_words, load_tokenizer, tokenizer_text
+from chatpulse.llm.corpus import map_arrow, small_batches, texts
+from chatpulse.llm.tokens import encode_words, load_encoder, tokenizer_text
 
 FORMAT = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true",
           "parquet.enable.dictionary#doc_id": "false", "parquet.enable.dictionary#shard_start": "false"}
@@ -38,8 +38,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         from pyspark import TaskContext
 
         shard, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids, offsets = encode_words(load_tokenizer(model.value), batch.column("text"), end_id)
+        for batch in small_batches(batches):
+            ids, offsets = encode_words(load_encoder(model.value), batch.column("text"), end_id)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.full(batch.num_rows, shard)),
                 pa.array(start + offsets[:-1]), pa.array(np.diff(offsets)),

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import json
 import uuid
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.corpus import map_arrow, take_ragged, text_bytes, texts
-from chatpulse.llm.tokens import encode_pieces, load_tokenizer, tokenizer_text
+from chatpulse.llm.tokens import Encoder, load_encoder, token_bytes, tokenizer_text
 from chatpulse.session import shared_dir
 from chatpulse.sinks.paths import filesystem
 
@@ -139,17 +138,10 @@ def _mapped(path: str) -> Lexicon:
     return Lexicon(np.load(path, mmap_mode="r"))
 
 
-@functools.lru_cache(maxsize=2)
-def _token_bytes(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of every token id in a row, and their offsets. Byte-level vocabularies write each
-    byte as a printable character; bytes without one are counted up from U+0100."""
-    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    model = json.loads(tokenizer_json)
-    table = {i: bytes(byte_of[c] for c in token) for token, i in model["model"]["vocab"].items()}
-    table |= {t["id"]: t["content"].encode() for t in model["added_tokens"]}
-    tokens = [table.get(i, b"") for i in range(max(table) + 1)]
+@functools.lru_cache(maxsize=1)
+def _byte_table(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all token ids in a row, and their offsets."""
+    tokens = token_bytes(tokenizer_json)
     return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
 
 
@@ -188,13 +180,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_size: int =
     spark, docs = docs.sparkSession, texts(docs)
     tokenizer_json = tokenizer_text(tokenizer_file)
     frequent = frequent_pieces(docs, lexicon_size)
-    ids, offsets = encode_pieces(load_tokenizer(tokenizer_json), frequent)
+    ids, offsets = load_encoder(tokenizer_json).encode(pa.array(frequent, pa.string()))
     name = publish_lexicon(spark, compile_lexicon(
         {p.encode(): ids[a:b].tolist() for p, a, b in zip(frequent, offsets, offsets[1:])}))
     model = spark.sparkContext.broadcast(tokenizer_json)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        flat, bounds = encode_texts(load_tokenizer(model.value), _mapped(SparkFiles.get(name)), batch.column("text"))
+        flat, bounds = encode_texts(load_encoder(model.value), _mapped(SparkFiles.get(name)), batch.column("text"))
         decoded = decode_ids(model.value, flat, bounds)
         lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat.astype(np.int32)))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(decoded, pa.string())],
@@ -202,7 +194,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_size: int =
     return map_arrow(docs, run, "doc_id long, ids array<int>, decoded string")
 
 
-def encode_texts(tokenizer, lexicon: Lexicon, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(encoder: Encoder, lexicon: Lexicon, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row and where those of each text begin and end."""
     pieces, bounds = pieces_of(column)
     coded = pieces.dictionary_encode()
@@ -210,7 +202,7 @@ def encode_texts(tokenizer, lexicon: Lexicon, column: pa.Array) -> tuple[np.ndar
     numbers = lexicon.find(distinct)
     known, unseen = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
     ids, offsets = take_ragged(lexicon.ids, lexicon.offsets, numbers[known])
-    merged, merged_offsets = encode_pieces(tokenizer, distinct.take(pa.array(unseen)).to_pylist())
+    merged, merged_offsets = encoder.encode(distinct.take(pa.array(unseen)))
     place = np.empty(len(distinct), np.int64)
     place[np.concatenate([known, unseen])] = np.arange(len(distinct))
     flat, starts = take_ragged(np.concatenate([ids, merged]).astype(np.uint32),
@@ -221,7 +213,7 @@ def encode_texts(tokenizer, lexicon: Lexicon, column: pa.Array) -> tuple[np.ndar
 
 def decode_ids(tokenizer_json: str, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
     """The text of each slice of ids; bytes that are no valid UTF-8 become U+FFFD."""
-    data, starts = take_ragged(*_token_bytes(tokenizer_json), ids)
+    data, starts = take_ragged(*_byte_table(tokenizer_json), ids)
     at, whole = starts[bounds].tolist(), data.tobytes()
     return [whole[a:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])]
 
