@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import nearest_neighbours, quality, token_files, token_lexicon, top_k_search, vectors
+from chatpulse.llm import (line_dedup, nearest_neighbours, quality, token_files, token_lexicon, top_k_search,
+                           vectors)
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
 from chatpulse.sources.tables import read_table, table_path
@@ -46,3 +47,11 @@ def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest embeddings found for every fiftieth one, by cosine."""
     rows = vectors.usable(spark.read.parquet(table_path(data_dir, "embeddings")))
     return nearest_neighbours.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines that at least 5 documents share from all but the newest of them; counts and digests."""
+    found = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    return found.select("row.doc_id", F.size("lines").cast("long").alias("n_lines"),
+                        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
+                        F.sha2(F.array_join("kept", "\n").cast("binary"), 256).alias("kept_sha256"))
