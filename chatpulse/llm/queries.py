@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import (line_dedup, nearest_neighbours, quality, token_files, token_lexicon, top_k_search,
+from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, quality, token_files, token_lexicon, top_k_search,
                            vectors)
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
@@ -55,3 +55,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("row.doc_id", F.size("lines").cast("long").alias("n_lines"),
                         (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
                         F.sha2(F.array_join("kept", "\n").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of word pairs are at least 80% alike; the oldest of each group is kept."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
