@@ -25,8 +25,9 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document through the compiled lexicon; digests of ids and texts."""
     docs = read_table(spark, data_dir, "documents")
-    return token_lexicon.round_trip_digests(
-        token_lexicon.encode_and_decode(docs, tokenizer_path("byte_bpe_50k.json")))
+    found = token_lexicon.encode_and_decode(docs, tokenizer_path("byte_bpe_50k.json"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

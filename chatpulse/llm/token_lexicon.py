@@ -10,7 +10,7 @@ the lexicon lacks are merged by the tokenizer itself, so the ids are always exac
 from __future__ import annotations
 
 import functools
-import hashlib
+import io
 import uuid
 
 import numpy as np
@@ -157,8 +157,6 @@ def frequent_pieces(docs: DataFrame, limit: int) -> list[str]:
 
 def publish_lexicon(spark: SparkSession, numbers: np.ndarray) -> str:
     """Store a compiled lexicon in the shared folder and have Spark bring it to every machine."""
-    import io
-
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = f"{shared_dir(spark)}/chatpulse/token_lexicon/{name}"
     content = io.BytesIO()
@@ -171,10 +169,10 @@ def publish_lexicon(spark: SparkSession, numbers: np.ndarray) -> str:
     return name
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_size: int = 65_536) -> DataFrame:
-    """Encode every whole text and decode the ids again: doc_id, ids, decoded.
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_size: int = 16_384) -> DataFrame:
+    """Encode every whole text and decode the ids again: doc_id, n_tokens, ids, decoded.
 
-    `tokenizer_file` is a byte-level BPE vocabulary; `lexicon_size` bounds the compiled pieces.
+    `ids` holds the token ids as little-endian 32-bit numbers. `tokenizer_file` is a byte-level BPE vocabulary; `lexicon_size` bounds the compiled pieces.
     A null text counts as empty: no ids, an empty decoded text. Repeated rows and null doc_ids
     are kept as they are, row by row; an empty table gives an empty result."""
     spark, docs = docs.sparkSession, texts(docs)
@@ -188,10 +186,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_size: int =
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         flat, bounds = encode_texts(load_encoder(model.value), _mapped(SparkFiles.get(name)), batch.column("text"))
         decoded = decode_ids(model.value, flat, bounds)
-        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat.astype(np.int32)))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(decoded, pa.string())],
-                                          names=["doc_id", "ids", "decoded"])
-    return map_arrow(docs, run, "doc_id long, ids array<int>, decoded string")
+        ids = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(flat.astype("<u4"))])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)), ids, pa.array(decoded, pa.string())],
+                                          names=["doc_id", "n_tokens", "ids", "decoded"])
+    return map_arrow(docs, run, "doc_id long, n_tokens long, ids binary, decoded string")
 
 
 def encode_texts(encoder: Encoder, lexicon: Lexicon, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -216,16 +214,3 @@ def decode_ids(tokenizer_json: str, ids: np.ndarray, bounds: np.ndarray) -> list
     data, starts = take_ragged(*_byte_table(tokenizer_json), ids)
     at, whole = starts[bounds].tolist(), data.tobytes()
     return [whole[a:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])]
-
-
-def round_trip_digests(encoded: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256 (of the ids as little-endian 32-bit numbers), decoded_sha256."""
-    def digests(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lists = batch.column("ids")
-        data, at = memoryview(lists.values.to_numpy().astype("<u4")), lists.offsets.to_pylist()
-        return pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(np.diff(at)),
-            pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(at, at[1:])]),
-            pa.array([hashlib.sha256(t.encode()).hexdigest() for t in batch.column("decoded").to_pylist()])],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-    return map_arrow(encoded, digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
