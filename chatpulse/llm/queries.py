@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, quality, token_files, token_lexicon, top_k_search,
+from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, quality, substring_dedup, token_files, token_lexicon, top_k_search,
                            vectors)
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
@@ -61,3 +61,9 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of word pairs are at least 80% alike; the oldest of each group is kept."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 13 words or more that an earlier document has; counts and a digest of the rest."""
+    return substring_dedup.dedup_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
