@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, quality, substring_dedup, token_files, token_lexicon, top_k_search,
+from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, packing, quality, substring_dedup, token_files, token_lexicon, top_k_search,
                            vectors)
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
@@ -67,3 +67,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 13 words or more that an earlier document has; counts and a digest of the rest."""
     return substring_dedup.dedup_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the token ids of all documents into as few sequences of 4096 as possible."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
