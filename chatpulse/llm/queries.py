@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, packing, quality, substring_dedup, token_files, token_lexicon, top_k_search,
+from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, packing, personal_data, quality, substring_dedup, token_files, token_lexicon, top_k_search,
                            vectors)
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
@@ -73,3 +73,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the token ids of all documents into as few sequences of 4096 as possible."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document: counts and a digest of the certain spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s.getField("certain"))
+    number = lambda kind: F.size(F.filter(certain, lambda s: s.getField("kind") == personal_data.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select("row.doc_id", *map(number, ("email", "ip", "card", "phone")),
+                        F.sha2(personal_data.spans_text(certain).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("spans")).alias("spans"))
