@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatpulse.session import work_dir
 
@@ -35,7 +36,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 12 << 20)
             yield batch.slice(at, rows)
 
 
-def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply a function from one Arrow batch to another to every row of `df`, in small batches."""
     return df.mapInArrow(lambda batches: map(function, small_batches(batches)), schema)
 

@@ -46,6 +46,8 @@ def _blocks(text: bytes, size: int) -> list[bytes]:
 def features(text: str, good: bytes, bad: bytes, block_bytes: int) -> tuple[float, ...]:
     """The size difference as a share of the sizes, the compressed share of the text, a constant."""
     data = text.encode()
+    if not good:
+        return 0.0, 0.0, 1.0
     blocks = _blocks(data, block_bytes)
     with_good = sum(len(_compressor(good).compress(b)) for b in blocks)
     with_bad = sum(len(_compressor(bad).compress(b)) for b in blocks)
@@ -117,10 +119,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Only the text matters. A null text counts as empty and gets an empty text's score; repeated
     rows get equal scores; an empty table gives an empty result."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    return map_arrow(texts(docs), lambda batch: pa.RecordBatch.from_arrays(
+        [batch.column("doc_id"), pa.array(_scores(batch.column("text"), shared.value))], names=["doc_id", "score"]), "doc_id long, score double")
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        m = shared.value
-        x = np.array([features(t, m.good, m.bad, m.block_bytes) for t in batch.column("text").to_pylist()])
-        scores = 1 / (1 + np.exp(-np.clip(x @ np.array(m.weights), -30, 30)))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
-    return map_arrow(texts(docs), run, "doc_id long, score double")
+
+def where_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text scores at least `least`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return map_arrow(docs, lambda batch: batch.filter(pa.array(_scores(batch.column("text"), shared.value) >= least)), docs.schema)
+
+
+def _scores(column: pa.Array, model: QualityModel) -> np.ndarray:
+    x = np.array([features(t or "", model.good, model.bad, model.block_bytes) for t in column.to_pylist()]).reshape(-1, 3)
+    return 1 / (1 + np.exp(-np.clip(x @ np.array(model.weights), -30, 30)))
