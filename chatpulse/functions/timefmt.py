@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Receipt-time text: date, "T", time, an optional fraction of 1 to 6 digits and an optional
 # UTC suffix ("Z" or "+00:00"). Anything else has no event time.
-RECEIPT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)?$"
+RECEIPT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)?\z"
 
 MICROS_PER_MINUTE = 60_000_000
 

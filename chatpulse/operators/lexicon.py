@@ -16,6 +16,8 @@ KINDS = (TERM, MODIFIER, NEGATOR)
 # Largest lexicon inlined into the scoring expression. A lexicon is a hand-kept word list, so
 # this is far above any real one; larger tables are scored with a join instead.
 INLINE_LIMIT = 20_000
+# Largest lexicon that a Python scorer holds in each worker (about 200 MB).
+UDF_LIMIT = 1_000_000
 
 
 class LexiconError(ValueError):
@@ -68,6 +70,15 @@ def problems_in_rows(rows) -> list[tuple[str, str, int, str]]:
     return found
 
 
+def report_problems(problems: list[tuple], strict: bool) -> None:
+    """Warn about broken rules, or raise when `strict`."""
+    if problems:
+        summary = ", ".join(f"{p[0]!r}: {p[3]}" for p in problems[:20])
+        if strict:
+            raise LexiconError(f"{len(problems)} lexicon problems: {summary}")
+        log.warning("lexicon has %d problems: %s", len(problems), summary)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """A lexicon small enough to inline into the scoring expression.
@@ -110,11 +121,7 @@ class Lexicon:
         if len(rows) > limit:
             raise LexiconTooLarge(f"lexicon has more than {limit} rows, too many to inline")
         problems = problems_in_rows(rows)
-        if problems:
-            summary = ", ".join(f"{p[0]!r}: {p[3]}" for p in problems[:20])
-            if strict:
-                raise LexiconError(f"{len(problems)} lexicon problems: {summary}")
-            log.warning("lexicon has %d problems: %s", len(problems), summary)
+        report_problems(problems, strict)
         return cls.from_rows(rows)
 
     def entries(self) -> int:

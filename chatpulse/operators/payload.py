@@ -18,10 +18,11 @@ NOT_JSON_OBJECT = "not_json_object"  # decoded text is not exactly one JSON obje
 NO_FIELDS = "no_fields"              # an object, but none of the four keys has a value
 REJECT_REASONS = (EMPTY, NOT_JSON_OBJECT, NO_FIELDS)
 
-_PARSE_SCHEMA = T.StructType(list(RECORD_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-# JSON white space; an object is "{...}" with nothing but this around it. The parser itself
-# stops after the first value, so text after the object is caught by this check.
+# The parser stops after the first value, so a text is parsed as the first element of an array
+# that ends with a marker: only exactly one object leaves two elements, the second the marker.
+_MARKER = "__end"
+_PARSE_SCHEMA = T.ArrayType(T.StructType([*RECORD_SCHEMA.fields, T.StructField(_MARKER, T.StringType())]))
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_SPACE = " \t\n\r"
 
 
@@ -30,11 +31,19 @@ def decoded(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _one_object(text: Column) -> Column:
-    """True when the text, without surrounding JSON white space, starts with "{" and ends
-    with "}"."""
+def _one_object(text: Column, parsed: Column) -> Column:
+    """True when the text is one JSON object and nothing else."""
     core = F.btrim(text, F.lit(_JSON_SPACE))
-    return core.startswith("{") & core.endswith("}")
+    return F.coalesce(core.startswith("{") & core.endswith("}") & (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+                      & F.get(parsed, F.lit(0)).getField(_MARKER).isNull() & (F.get(parsed, F.lit(1)).getField(_MARKER) == "1"), F.lit(False))
+
+
+def _field(text: Column, record: Column, name: str) -> Column:
+    """A field as text. The parser rounds numbers to doubles; where a value looks like one that may
+    have lost digits, it is read again as a decimal."""
+    value = record.getField(name)
+    exact = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "string")
+    return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.coalesce(exact, value)).otherwise(value)
 
 
 def parse_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -46,16 +55,17 @@ def parse_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     value = F.col(value_col)
     with_parsed = (df.withColumn("__text", decoded(value))
-                   .withColumn("__p", F.from_json("__text", _PARSE_SCHEMA, _PARSE_OPTIONS)))
-    p = F.col("__p")
+                   .withColumn("__p", F.from_json(
+                       F.concat(F.lit("["), "__text", F.lit(f',{{"{_MARKER}":"1"}}]')), _PARSE_SCHEMA, _PARSE_OPTIONS)))
+    p = F.get("__p", F.lit(0))
     any_field = F.coalesce(*[p.getField(f) for f in RECORD_FIELDS]).isNotNull()
     reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
-              .when(p.isNull() | p.getField("_corrupt").isNotNull() | ~_one_object(F.col("__text")),
+              .when(~_one_object(F.col("__text"), F.col("__p")),
                     F.lit(NOT_JSON_OBJECT))
               .when(~any_field, F.lit(NO_FIELDS)))
     out = with_parsed.withColumn("reject_reason", reason)
     for f in RECORD_FIELDS:
-        out = out.withColumn(f, F.when(F.col("reject_reason").isNull(), p.getField(f)))
+        out = out.withColumn(f, F.when(F.col("reject_reason").isNull(), _field(F.col("__text"), p, f)))
     return out.drop("__text", "__p")
 
 

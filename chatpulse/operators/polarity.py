@@ -101,8 +101,15 @@ def polarity(text: Column, lookup) -> Column:
     return F.aggregate(scoring_tokens(text), start, step, finish)
 
 
-def with_polarity(df: DataFrame, text_col: str, lexicon: Lexicon, out_col: str = "polarity") -> DataFrame:
-    """Add `out_col` (double) with the polarity of `text_col`; one output row per input row."""
+def with_polarity(df: DataFrame, text_col: str, lexicon: Lexicon | DataFrame, out_col: str = "polarity") -> DataFrame:
+    """Add `out_col` (double) with the polarity of `text_col`; one output row per input row.
+
+    A lexicon too large to inline comes as its table. Each distinct text is then scored once by
+    joins, which batch DataFrames allow but streams don't: stream such rows through foreachBatch."""
+    if isinstance(lexicon, DataFrame):
+        scores = score_by_join(df.select(F.col(text_col).alias("__text")).where("__text is not null").distinct(),
+                               ["__text"], "__text", lexicon, out_col)
+        return df.join(scores, df[text_col] == scores["__text"], "left").drop("__text")
     return df.withColumn(out_col, polarity(F.col(text_col), _lexicon_lookup(df.sparkSession, lexicon)))
 
 

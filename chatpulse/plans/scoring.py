@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.bands import band
 from chatpulse.functions.text import words
-from chatpulse.operators.lexicon import INLINE_LIMIT, Lexicon, LexiconTooLarge, lexicon_problems
+from chatpulse.operators.lexicon import (INLINE_LIMIT, UDF_LIMIT, Lexicon, LexiconTooLarge, lexicon_problems,
+                                         report_problems)
 from chatpulse.operators.moderation import verdicts
 from chatpulse.operators.polarity import SCALE, score_by_join, with_polarity
 from chatpulse.operators.stored import channel_key, stored_messages
@@ -54,19 +55,24 @@ FROM src LEFT JOIN agg ON agg.k = src.{key}"""
 
 
 def load_lexicon(spark: SparkSession, data_dir: str, strict: bool = False,
-                 inline_limit: int = INLINE_LIMIT) -> Lexicon:
-    """Read, validate and inline the lexicon table (warns about broken rules)."""
-    return Lexicon.from_table(read_table(spark, data_dir, "lexicon"), strict=strict, limit=inline_limit)
+                 inline_limit: int = INLINE_LIMIT) -> Lexicon | DataFrame:
+    """Read and check the lexicon table (warns about broken rules, or raises when `strict`). One of
+    more than `inline_limit` rows stays a table; with_polarity takes either."""
+    table = read_table(spark, data_dir, "lexicon")
+    try:
+        return Lexicon.from_table(table, strict=strict, limit=inline_limit)
+    except LexiconTooLarge:
+        report_problems([tuple(r) for r in lexicon_problems(table).limit(1000).collect()], strict)
+        return table
 
 
 def score_text(spark: SparkSession, data_dir: str, df: DataFrame, key_cols: list[str], text_col: str,
                out_col: str = "polarity", inline_limit: int = INLINE_LIMIT) -> DataFrame:
     """Add the polarity of `text_col`; a lexicon over `inline_limit` rows is joined instead."""
-    try:
-        return with_polarity(df, text_col, load_lexicon(spark, data_dir, inline_limit=inline_limit), out_col)
-    except LexiconTooLarge:
-        scores = score_by_join(df, key_cols, text_col, read_table(spark, data_dir, "lexicon"), out_col)
-        return df.join(scores, key_cols)
+    lexicon = load_lexicon(spark, data_dir, inline_limit=inline_limit)
+    if isinstance(lexicon, Lexicon):
+        return with_polarity(df, text_col, lexicon, out_col)
+    return df.join(score_by_join(df, key_cols, text_col, lexicon, out_col), key_cols)
 
 
 def sentiment_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +170,8 @@ def score_with_udf(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame
     rules written in plain Python are used, which must agree with the JVM scorer.
     """
     docs = stored_messages(read_table(spark, data_dir, "sentiment_docs"), "message")
-    fn = scorer or python_polarity(load_lexicon(spark, data_dir))
+    # The Python workers hold the whole lexicon, which memory allows far beyond the inline limit.
+    fn = scorer or python_polarity(load_lexicon(spark, data_dir, inline_limit=UDF_LIMIT))
     return with_udf_score(docs, "message", fn, "score").select("doc_id", "score")
 
 

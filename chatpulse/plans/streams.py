@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse.operators.lexicon import Lexicon
 from chatpulse.operators.payload import parse_payload, with_event_time
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import ensure_utc, work_dir
@@ -19,7 +20,7 @@ from chatpulse.sources.tables import read_stream_table, read_table
 from chatpulse.sources.topic import file_topic_stream
 from chatpulse.streaming.capture import start_capture_stream
 from chatpulse.streaming.dashboard import dashboard_from_partials, read_partials, start_dashboard_stream
-from chatpulse.streaming.scoring import (read_quarantine, read_store, score_records,
+from chatpulse.streaming.scoring import (STORE_SCHEMA, accepted, read_quarantine, read_store, score_records,
                                          start_scoring_stream)
 from chatpulse.streaming.top_chatters import start_chatter_counts, top_chatters_from_updates
 from chatpulse.streaming.windows import (band_counts_series, closed_band_counts, start_append,
@@ -51,39 +52,45 @@ def stream_reject_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     return read_quarantine(spark, f"{out}/quarantine")
 
 
-def _accepted_stream(spark: SparkSession, data_dir: str, scored: bool) -> DataFrame:
-    topic = file_topic_stream(spark, data_dir)
-    if scored:
-        records = score_records(topic, load_lexicon(spark, data_dir))
-    else:
-        records = with_event_time(parse_payload(topic))
-    return records.filter(F.col("reject_reason").isNull())
+def _accepted_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_event_time(parse_payload(file_topic_stream(spark, data_dir))).filter(F.col("reject_reason").isNull())
+
+
+def _scored_stream(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Accepted scored records as a stream. A lexicon that can't be inlined needs joins, so the
+    records are scored into a store first and streamed from there."""
+    lexicon = load_lexicon(spark, data_dir)
+    if isinstance(lexicon, Lexicon):
+        return score_records(file_topic_stream(spark, data_dir), lexicon).filter(F.col("reject_reason").isNull())
+    run_scoring(file_topic_stream(spark, data_dir), lexicon, f"{out}/scored")
+    return spark.readStream.schema(STORE_SCHEMA).parquet(f"{out}/scored/store")
 
 
 def stream_windows_10m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct texts per closed 10-minute bucket, kept current behind a 10-minute watermark."""
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "stream_windows_10m")
-    series = unique_messages_series(_accepted_stream(spark, data_dir, scored=False))
+    series = unique_messages_series(_accepted_stream(spark, data_dir))
     start_append(series, f"{out}/series", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/series").select("bucket_start", "unique_messages")
+    return spark.read.schema(series.schema).parquet(f"{out}/series").select("bucket_start", "unique_messages")
 
 
 def stream_band_counts_10m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming sentiment heatmap: records per closed 10-minute bucket and band."""
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "stream_band_counts_10m")
-    series = band_counts_series(_accepted_stream(spark, data_dir, scored=True))
+    series = band_counts_series(_scored_stream(spark, data_dir, out))
     start_append(series, f"{out}/series", f"{out}/checkpoint").awaitTermination()
-    return closed_band_counts(spark.read.parquet(f"{out}/series"))
+    return closed_band_counts(spark.read.schema(series.schema).parquet(f"{out}/series"))
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Band totals, top 100 chatters and top 10 words over the scored topic stream."""
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "stream_dashboard")
-    start_dashboard_stream(_accepted_stream(spark, data_dir, scored=True), f"{out}/partials",
-                           f"{out}/checkpoint").awaitTermination()
+    lexicon = load_lexicon(spark, data_dir)
+    start_dashboard_stream(file_topic_stream(spark, data_dir), lambda topic: accepted(score_records(topic, lexicon)),
+                           f"{out}/partials", f"{out}/checkpoint").awaitTermination()
     return dashboard_from_partials(read_partials(spark, f"{out}/partials"))
 
 
@@ -91,7 +98,7 @@ def stream_top_chatters(spark: SparkSession, data_dir: str, out_dir: str | None
     """The hundred most active usernames over the topic stream, from a stateful count."""
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "stream_top_chatters")
-    start_chatter_counts(_accepted_stream(spark, data_dir, scored=False), f"{out}/updates",
+    start_chatter_counts(_accepted_stream(spark, data_dir), f"{out}/updates",
                          f"{out}/checkpoint").awaitTermination()
     return top_chatters_from_updates(spark, f"{out}/updates")
 

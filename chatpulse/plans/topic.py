@@ -13,7 +13,7 @@ from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import ensure_utc, work_dir
 from chatpulse.sinks import snapshots
 from chatpulse.sinks.batches import write_batch
-from chatpulse.sinks.console import print_records
+from chatpulse.sinks.console import print_lines
 from chatpulse.sources.topic import file_topic_batch, file_topic_stream
 from chatpulse.streaming.scoring import (KEY_COLUMNS, STORE_COLUMNS, accepted, rejected,
                                          score_records)
@@ -67,8 +67,7 @@ def debug_tee(spark: SparkSession, data_dir: str, out_dir: str | None = None, co
 
     The topic is read as a stream. Each micro-batch's accepted records are written to the
     pass-through folder (Parquet) and, by the executors, to a readable JSON-lines copy under
-    `<out>/readable`; with `console`, that copy is also printed on the console, one
-    partition at a time. Returns the pass-through records.
+    `<out>/readable`; with `console`, they also print that copy to their own logs. Returns the pass-through records.
     """
     out = out_dir or work_dir(spark, "debug_tee")
     cols = [*KEY_COLUMNS, *RECORD_FIELDS]
@@ -79,7 +78,7 @@ def debug_tee(spark: SparkSession, data_dir: str, out_dir: str | None = None, co
         passed = spark.read.parquet(f"{out}/records/batch_id={batch_id}")
         write_batch(passed, f"{out}/readable", batch_id, fmt="json", options={"ignoreNullFields": "false"})
         if console:
-            print_records(spark.read.text(f"{out}/readable/batch_id={batch_id}"), as_text=True)
+            print_lines(spark.read.text(f"{out}/readable/batch_id={batch_id}"))
 
     query = (parse_payload(file_topic_stream(spark, data_dir)).writeStream.foreachBatch(each)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())

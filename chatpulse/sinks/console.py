@@ -1,22 +1,15 @@
-"""A human-readable copy of records on the console."""
+"""A human-readable copy of records on the executors' consoles."""
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def print_records(df: DataFrame, out=None, as_text: bool = False) -> int:
-    """Print every row as one JSON line (or, with `as_text`, its single text column as it is).
-    Rows reach the driver one partition at a time, so memory stays bounded by the largest
-    partition. Returns the number of rows printed."""
-    out = out or sys.stdout
-    lines = df if as_text else df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
-    n = 0
-    for row in lines.toLocalIterator():
-        out.write(f"{row[0]}\n")
-        n += 1
-    out.flush()
-    return n
+def print_lines(lines: DataFrame) -> None:
+    """Print the single text column of every row where the row is processed: each executor's log
+    holds its share, and no row passes through the driver."""
+    def show(rows) -> None:
+        for row in rows:
+            print(row[0], flush=False)
+
+    lines.foreachPartition(show)

@@ -15,3 +15,8 @@ def filesystem(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = filesystem(spark, path)
     return fs.exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = filesystem(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from chatpulse.sinks.paths import is_folder
+
 # Schemas of the tables the jobs read. Reading with an explicit schema skips inference and
 # lets the Parquet scan prune columns and push filters.
 SCHEMAS: dict[str, T.StructType] = {
@@ -75,8 +77,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table `name` as a file stream: files that appear in the folder arrive as new data."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read table `name` as a file stream: files that appear in the table's folder arrive as new
+    data. A table stored as one file is streamed from the folder that holds it."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -18,12 +18,14 @@ TOPIC_COLUMNS = tuple(f.name for f in SCHEMAS["topic_records"].fields)
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                        starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
                        options: dict | None = None) -> DataFrame:
-    """Stream `topic` from Kafka, from the earliest offset on first start by default."""
+    """Stream `topic` from Kafka, from the earliest offset on first start by default.
+
+    Records that expired before they were read stop the stream with an error, unless `options`
+    sets failOnDataLoss to false."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in (options or {}).items():

@@ -8,6 +8,8 @@ however the stream was split into batches, stopped or restarted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,14 +39,19 @@ def partial_counts(records: DataFrame, score_col: str = "sentiment_score") -> Da
     return bands.unionByName(users).unionByName(kws).select("chart", "item", "n")
 
 
-def start_dashboard_stream(scored_stream: DataFrame, partials_root: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Write partial counts of every micro-batch of accepted scored records."""
+def start_dashboard_stream(topic_stream: DataFrame, score: Callable[[DataFrame], DataFrame], partials_root: str,
+                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write partial counts of every micro-batch. `score` turns topic records into accepted scored
+    records; they are kept while the three charts are counted, so each is scored once."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(partial_counts(batch), partials_root, batch_id)
+        records = score(batch).select("username", "message", "sentiment_score").persist()
+        try:
+            write_batch(partial_counts(records), partials_root, batch_id)
+        finally:
+            records.unpersist()
 
-    writer = scored_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = topic_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -7,6 +7,8 @@ from chatpulse.functions.bands import band
 from chatpulse.functions.text import words
 from chatpulse.plans import capture as cp
 from chatpulse.plans import streams as st
+from chatpulse.operators.lexicon import INLINE_LIMIT
+from chatpulse.plans import get_job
 from chatpulse.plans import topic as tp
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.sources.topic import file_topic_batch, topic_files_stream
@@ -103,12 +105,11 @@ def test_capture_stream_equals_batch(spark, mid_dir, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(cp.capture_chat_events(spark, mid_dir, str(tmp_path / "cb")))
 
 
-def test_debug_tee_prints_every_record(spark, mid_dir, tmp_path, capfd):
+def test_debug_tee_copies_every_record_without_the_driver(spark, mid_dir, tmp_path, capfd):
     got = tp.debug_tee(spark, mid_dir, str(tmp_path / "tee"))
-    printed = [line for line in capfd.readouterr().out.splitlines() if line.startswith("{")]
-    assert len(printed) == got.count()
-    readable = spark.read.json(str(tmp_path / "tee" / "readable"))
-    assert readable.count() == got.count()
+    assert not [line for line in capfd.readouterr().out.splitlines() if line.startswith("{")]
+    readable = spark.read.schema(got.schema).json(str(tmp_path / "tee" / "readable"))
+    assert rows_of_spark(readable.select(*got.columns)) == rows_of_spark(got)
     assert got.count() == tp.parse_chat_json(spark, mid_dir).filter(F.col("reject_reason").isNull()).count()
 
 
@@ -243,3 +244,25 @@ def test_streams_equal_batch_on_odd_rows(spark, data_root, tmp_path):
         top_k(per, "username", "n", 100).select("rank", "username", "n"))
     assert rows_of_spark(st.stream_capture_events(spark, odd, str(tmp_path / "c"))) == rows_of_spark(
         cp.capture_chat_events(spark, odd, str(tmp_path / "cb")))
+
+
+@pytest.fixture(scope="module")
+def split_dir(small_dir, spark, tmp_path_factory):
+    """The small tables with the sources stored as folders of part files, and the lexicon padded
+    beyond the inline limit with words made up for the test, which no message holds."""
+    out = tmp_path_factory.mktemp("split")
+    for name in ("sentiment_docs", "channels"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")
+    for name in ("topic_records", "chat_events"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{out}/{name}.parquet")
+    padding = spark.range(INLINE_LIMIT + 1).selectExpr("concat('zzunused', id) AS token", "'term' AS kind", "50 AS weight")
+    spark.read.parquet(f"{small_dir}/lexicon.parquet").union(padding).write.parquet(f"{out}/lexicon.parquet")
+    return str(out)
+
+
+@pytest.mark.parametrize("job", [
+    "score_topic_stream", "stream_reject_quarantine", "stream_dashboard", "stream_band_counts_10m", "stream_windows_10m",
+    "stream_top_chatters", "stream_capture_events", "debug_tee", "chat_toxicity_entry", "score_with_udf", "backfill_store_from_topic"])
+def test_table_folders_and_large_lexicons_change_nothing(spark, small_dir, split_dir, job):
+    want, got = (rows_of_spark(get_job(job)(spark, folder)) for folder in (small_dir, split_dir))
+    assert want and got == want

@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from chatpulse.functions.timefmt import RECEIPT_TIME_PATTERN
 from chatpulse.plans import topic as tp
 
 import datetime as dt
@@ -38,7 +37,7 @@ def brute_parse(value):
 def brute_event_time(text):
     if text is None:
         return None
-    m = re.match(RECEIPT_TIME_PATTERN, text)
+    m = re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|\+00:00)?", text)
     if not m:
         return None
     core = m.group(1)
@@ -132,6 +131,23 @@ def test_parse_rules_on_built_payloads(spark):
             assert got[i][f] == (fields[f] if fields else None), (v, f)
 
 
+def test_only_one_whole_object_is_accepted(spark):
+    """Texts made up for the test, with the results they must have."""
+    from chatpulse.operators.payload import parse_payload
+    rejected = ['{"username":"a"} {"username":"b"}', '{"username":"a"}}', "{'username':'a'}", '{"username":NaN}',
+                '{"username":"a"},{"username":"b"}', '{"username":"a"}]', '{"username":"a"']
+    kept = {'{"username":12345678901234567890.123}': "12345678901234567890.123", '{"username":1.5}': "1.5", '{"username":"1.50"}': "1.50"}
+    df = spark.createDataFrame([(t, t.encode()) for t in [*rejected, *kept]], "text string, value binary")
+    got = {r["text"]: (r["reject_reason"], r["username"]) for r in parse_payload(df).collect()}
+    assert got == {t: ("not_json_object", None) for t in rejected} | {t: (None, v) for t, v in kept.items()}
+
+
+def test_time_with_a_line_end_is_no_time(spark):
+    from chatpulse.functions.timefmt import event_time
+    df = spark.createDataFrame([("2026-03-02T12:00:00\n",), ("2026-03-02T12:00:00",)], "t string")
+    assert [r[0] is None for r in df.select(event_time("t")).collect()] == [True, False]
+
+
 def test_late_records_match_brute_force(spark, folder):
     want = {}
     recs = []
