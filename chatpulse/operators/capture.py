@@ -69,8 +69,8 @@ def accepted_records(classified: DataFrame) -> DataFrame:
     return to_records(classified.filter(F.col("reject_reason").isNull()))
 
 
-def encode_records(records: DataFrame) -> DataFrame:
-    """key (null) and value: UTF-8 JSON with exactly the four record keys, nulls written as
-    null, as the relay publishes chat records."""
-    body = F.to_json(F.struct(*[F.col(c) for c in RECORD_COLUMNS]), {"ignoreNullFields": "false"})
+def encode_records(records: DataFrame, *more: str) -> DataFrame:
+    """key (null) and value: UTF-8 JSON with the four record keys (and columns in `more`), nulls
+    written as null, as the relay publishes chat records."""
+    body = F.to_json(F.struct(*[F.col(c) for c in (*RECORD_COLUMNS, *more)]), {"ignoreNullFields": "false"})
     return records.select(F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"))

@@ -649,3 +649,33 @@ SELECT first_band, count(*) AS users, count(*) FILTER (WHERE later_n > 0) AS ret
        CASE WHEN sum(later_n) > 0 THEN sum(later_sum) / sum(later_n) END AS later_mean_score,
        CASE WHEN sum(later_n) > 0 THEN sum(later_toxic) / sum(later_n) END AS later_toxic_share
 FROM u GROUP BY first_band"""
+
+
+def toxicity_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and band, in which band the next user's message falls if it comes within ten
+    minutes, and with what share: does toxicity spread?
+
+    Messages are ordered within hours, so a busy channel spreads over many tasks; the first ten
+    minutes of an hour also follow the hour before."""
+    hour, reach = 3_600_000_000, 600_000_000
+    m = (with_band(with_time(_docs(spark, data_dir, "channel", "username", "timestamp", "sentiment_score")))
+         .where("channel IS NOT NULL AND username IS NOT NULL AND event_time IS NOT NULL AND band IS NOT NULL")
+         .select(channel_key().alias("channel"), "username", "band", "doc_id", F.unix_micros("event_time").alias("at")))
+    own = F.floor(F.col("at") / hour)
+    placed = (m.withColumn("own", own).withColumn("hour", F.explode(F.when(F.pmod("at", F.lit(hour)) <= reach, F.array("own", F.col("own") - 1))
+                                                                    .otherwise(F.array("own")))))
+    order = Window.partitionBy("channel", "hour").orderBy("at", "doc_id")
+    pairs = (placed.withColumn("next", F.lead(F.struct("username", "band", "at")).over(order))
+             .where((F.col("hour") == F.col("own")) & (F.col("next.username") != F.col("username")) & (F.col("next.at") - F.col("at") <= reach)))
+    per = pairs.groupBy("channel", "band", F.col("next.band").alias("next_band")).agg(F.count(F.lit(1)).alias("n"))
+    return per.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("channel", "band")))
+
+
+TOXICITY_SPREAD_SQL = STORED_MESSAGES_SQL + """
+, o AS (SELECT lchannel AS channel, username, band, event_time, lead(username) OVER w AS next_user,
+               lead(band) OVER w AS next_band, lead(event_time) OVER w AS next_time
+        FROM m WHERE channel IS NOT NULL AND username IS NOT NULL AND event_time IS NOT NULL AND band IS NOT NULL
+        WINDOW w AS (PARTITION BY lchannel ORDER BY event_time, doc_id)),
+p AS (SELECT channel, band, next_band, count(*) AS n FROM o
+      WHERE next_user <> username AND next_time - event_time <= INTERVAL 10 MINUTE GROUP BY ALL)
+SELECT channel, band, next_band, n, n / sum(n) OVER (PARTITION BY channel, band) AS share FROM p"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.bands import TOXIC
 from chatpulse.operators.moderation import apply_naive_bayes, conflicting_labels, fit_naive_bayes, verdicts
 from chatpulse.operators.stored import stored_messages, with_band
+from chatpulse.plans.scoring import score_text
 from chatpulse.session import work_dir
 from chatpulse.sinks import snapshots
 from chatpulse.sources.tables import read_table
@@ -151,3 +152,24 @@ n AS (SELECT *, lead(toxic) OVER (PARTITION BY doc_id ORDER BY labelled_at, mode
 SELECT moderator, count(*) AS labels, count(*) FILTER (WHERE toxic = 1) / count(*) AS toxic_share,
        count(next_toxic) AS followed, count(*) FILTER (WHERE next_toxic <> toxic) AS reversed
 FROM n GROUP BY moderator"""
+
+
+def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the stored and the lexicon scores separate messages that moderators found toxic.
+
+    separation is the share of pairs of a toxic and a clean document in which the toxic one scores
+    lower, ties counting half. It follows from the documents per score; no pair is formed."""
+    docs = (stored_messages(read_table(spark, data_dir, "sentiment_docs"), "message", "sentiment_score")
+            .where("message IS NOT NULL AND sentiment_score IS NOT NULL")
+            .join(verdicts(read_table(spark, data_dir, "moderation_labels")), "doc_id"))
+    scored = score_text(spark, data_dir, docs, ["doc_id"], "message")
+    per = (scored.select("verdict", F.explode(F.create_map(F.lit("stored"), F.col("sentiment_score"), F.lit("lexicon"), F.col("polarity").cast("float")))
+                         .alias("scorer", "score"))
+           .groupBy("scorer", "score").agg(F.sum("verdict").alias("toxic"), F.sum(1 - F.col("verdict")).alias("clean")))
+    higher = F.sum("clean").over(Window.partitionBy("scorer").orderBy(F.desc("score"))) - F.col("clean") / 2
+    found = per.withColumn("won", F.col("toxic") * higher).groupBy("scorer").agg(
+        F.sum("toxic").alias("toxic_n"), F.sum("clean").alias("clean_n"), F.sum("won").alias("won"))
+    both = spark.createDataFrame([("stored",), ("lexicon",)], "scorer string").join(found, "scorer", "left")
+    pairs = F.col("toxic_n") * F.col("clean_n")
+    return both.select("scorer", F.coalesce("toxic_n", F.lit(0)).alias("toxic_n"), F.coalesce("clean_n", F.lit(0)).alias("clean_n"),
+                       F.when(pairs > 0, F.col("won") / pairs).alias("separation"))

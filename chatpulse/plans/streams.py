@@ -8,20 +8,25 @@ shared checkpoint folder and, for these functions, processes everything availabl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse.operators.capture import encode_records
 from chatpulse.operators.lexicon import Lexicon
 from chatpulse.operators.payload import parse_payload, with_event_time
+from chatpulse.plans.dashboard import DASHBOARD_CHARTS
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import ensure_utc, work_dir
+from chatpulse.sinks.batches import batch_folder, write_batch
 from chatpulse.sources.landing import read_landing
 from chatpulse.sources.tables import read_stream_table, read_table
 from chatpulse.sources.topic import file_topic_stream
 from chatpulse.streaming.capture import start_capture_stream
 from chatpulse.streaming.dashboard import dashboard_from_partials, read_partials, start_dashboard_stream
 from chatpulse.streaming.scoring import (STORE_SCHEMA, accepted, read_quarantine, read_store, score_records,
-                                         start_scoring_stream)
+                                         start_scoring_stream, with_record_id)
 from chatpulse.streaming.top_chatters import start_chatter_counts, top_chatters_from_updates
 from chatpulse.streaming.windows import (band_counts_series, closed_band_counts, start_append,
                                          unique_messages_series)
@@ -111,3 +116,57 @@ def stream_capture_events(spark: SparkSession, data_dir: str, out_dir: str | Non
                          read_table(spark, data_dir, "channels"), f"{out}/landing",
                          f"{out}/quarantine", f"{out}/checkpoint").awaitTermination()
     return read_landing(spark, f"{out}/landing")
+
+
+PUBLISHED_SCHEMA = "username string, message string, timestamp string, channel string, sentiment_score float"
+
+
+def publish_scored_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           bootstrap_servers: str | None = None, topic: str = "scored-messages") -> DataFrame:
+    """Publish every accepted record with its score as keyless JSON, for other consumers.
+
+    With brokers the messages go to a Kafka topic as well. Each micro-batch's messages are also
+    files below `<out>/topic`, which a retried batch overwrites; they are returned parsed."""
+    ensure_utc(spark)
+    out = out_dir or work_dir(spark, "publish_scored_records")
+    lexicon = load_lexicon(spark, data_dir)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        messages = encode_records(accepted(score_records(batch, lexicon)), "sentiment_score")
+        write_batch(messages, f"{out}/topic", batch_id)
+        if bootstrap_servers:
+            (spark.read.schema(messages.schema).parquet(batch_folder(f"{out}/topic", batch_id)).write.format("kafka")
+             .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+    (file_topic_stream(spark, data_dir).writeStream.foreachBatch(each).option("checkpointLocation", f"{out}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    messages = spark.read.schema("key binary, value binary").parquet(f"{out}/topic")
+    return messages.select(F.from_json(F.col("value").cast("string"), PUBLISHED_SCHEMA).alias("r")).select("r.*")
+
+
+#: The dashboard's charts in one table: their names there, and which columns hold what.
+CHART_COLUMNS = {
+    "sentiment_heatmap": ("heatmap", {"bucket_start": "bucket_start", "item": "band", "n": "n"}),
+    "score_counts": ("scores", {"score": "sentiment_score", "n": "n"}),
+    "cumulative_user_messages": ("user_messages", {"item": "username", "bucket_start": "bucket_start", "n": "n", "total": "cumulative_n"}),
+    "top_keywords": ("keywords", {"item": "keyword", "n": "n"}),
+    "top_chatters": ("chatters", {"item": "username", "n": "n"}),
+    "cumulative_scored_10m": ("every_10m", {"bucket_start": "bucket_start", "n": "unique_messages", "total": "cumulative_scored"}),
+}
+CHARTS_SCHEMA = {"bucket_start": "timestamp", "item": "string", "score": "double", "n": "bigint", "total": "bigint"}
+
+
+def topic_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the topic stream into the store and build the six dashboard charts from that store.
+
+    A record's topic position is its document id. Each chart is a table below `<out>/charts`; the
+    result holds all of them, with null in the columns that a chart lacks."""
+    out = out_dir or work_dir(spark, "topic_to_dashboard")
+    store = with_record_id(score_topic_stream(spark, data_dir, f"{out}/scoring")).withColumnRenamed("record_id", "doc_id").drop("event_time")
+    rows = []
+    for name, (chart, columns) in CHART_COLUMNS.items():
+        table = DASHBOARD_CHARTS[name](store).select(F.lit(chart).alias("chart"), *(
+            (F.col(columns[c]) if c in columns else F.lit(None)).cast(kind).alias(c) for c, kind in CHARTS_SCHEMA.items()))
+        table.write.mode("overwrite").parquet(f"{out}/charts/{name}")
+        rows.append(spark.read.schema(table.schema).parquet(f"{out}/charts/{name}"))
+    return reduce(DataFrame.unionByName, rows)

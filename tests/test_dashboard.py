@@ -5,6 +5,7 @@ from chatpulse.plans import dashboard as d
 from tests.oracle import assert_same, duck, rows_of_sql
 
 EXACT = [
+    (d.toxicity_spread, d.TOXICITY_SPREAD_SQL),
     (d.sentiment_band, d.SENTIMENT_BAND_SQL),
     (d.band_share, d.BAND_SHARE_SQL),
     (d.band_share_by_channel, d.BAND_SHARE_BY_CHANNEL_SQL),

@@ -266,3 +266,33 @@ def split_dir(small_dir, spark, tmp_path_factory):
 def test_table_folders_and_large_lexicons_change_nothing(spark, small_dir, split_dir, job):
     want, got = (rows_of_spark(get_job(job)(spark, folder)) for folder in (small_dir, split_dir))
     assert want and got == want
+
+
+def test_charts_of_the_topic_equal_those_of_a_stored_table(spark, small_dir, tmp_path):
+    store = st.score_topic_stream(spark, small_dir, str(tmp_path / "s"))
+    docs = store.selectExpr("concat(partition, '-', offset) AS doc_id", "username", "message", "timestamp", "channel", "sentiment_score")
+    docs.write.parquet(str(tmp_path / "sentiment_docs.parquet"))
+    got = st.topic_to_dashboard(spark, small_dir, str(tmp_path / "d"))
+    assert {r[0] for r in got.select("chart").distinct().collect()} == {c for c, _ in st.CHART_COLUMNS.values()}
+    for name, (chart, columns) in st.CHART_COLUMNS.items():
+        want = get_job(name)(spark, str(tmp_path)).select(*columns.values())
+        assert rows_of_spark(got.where(F.col("chart") == chart).select(*columns)) == rows_of_spark(want), chart
+
+
+def test_published_records_are_those_of_the_store(spark, small_dir, tmp_path):
+    store = st.score_topic_stream(spark, small_dir, str(tmp_path / "s"))
+    got = st.publish_scored_records(spark, small_dir, str(tmp_path / "p"))
+    assert rows_of_spark(got) == rows_of_spark(store.select(*got.columns))
+
+
+def test_scorer_accuracy_counts_pairs(spark, small_dir):
+    from chatpulse.operators.moderation import verdicts
+    from chatpulse.plans.moderation import scorer_accuracy
+    rows = (spark.read.parquet(f"{small_dir}/sentiment_docs.parquet").where("message IS NOT NULL AND sentiment_score IS NOT NULL")
+            .select("doc_id", "sentiment_score").distinct().join(verdicts(spark.read.parquet(f"{small_dir}/moderation_labels.parquet")), "doc_id").collect())
+    toxic, clean = ([r.sentiment_score for r in rows if r.verdict == v] for v in (1, 0))
+    won = sum((t < c) + (t == c) / 2 for t in toxic for c in clean) / (len(toxic) * len(clean))
+    got = {r.scorer: r for r in scorer_accuracy(spark, small_dir).collect()}
+    assert set(got) == {"stored", "lexicon"} and 0 <= got["lexicon"].separation <= 1
+    assert (got["stored"].toxic_n, got["stored"].clean_n) == (len(toxic), len(clean)) == (got["lexicon"].toxic_n, got["lexicon"].clean_n)
+    assert abs(got["stored"].separation - won) < 1e-12
