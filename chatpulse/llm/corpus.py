@@ -36,9 +36,10 @@ def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 12 << 20)
             yield batch.slice(at, rows)
 
 
-def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
+def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
+              text_bytes: int = 12 << 20) -> DataFrame:
     """Apply a function from one Arrow batch to another to every row of `df`, in small batches."""
-    return df.mapInArrow(lambda batches: map(function, small_batches(batches)), schema)
+    return df.mapInArrow(lambda batches: map(function, small_batches(batches, text_bytes)), schema)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

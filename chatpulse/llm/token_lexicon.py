@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm.corpus import map_arrow, take_ragged, text_bytes, texts
+from chatpulse.llm.corpus import map_arrow, take_ragged, text_bytes, texts, written
 from chatpulse.llm.tokens import Encoder, load_encoder, token_bytes, tokenizer_text
 from chatpulse.session import shared_dir
 from chatpulse.sinks.paths import filesystem
@@ -151,7 +151,15 @@ def frequent_pieces(docs: DataFrame, limit: int) -> list[str]:
         found = pc.value_counts(pieces_of(batch.column("text"))[0])
         return pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], names=["piece", "n"])
 
-    counted = map_arrow(docs.select("text"), counts, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counted = written(map_arrow(docs.select("text"), counts, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+                      .withColumn("scale", F.floor(16 * F.log2("n")).cast("int")), "token_lexicon")
+    # A histogram of the counts tells which pieces can be among the first, so only these are sorted.
+    above, least = 0, 0
+    for row in sorted(counted.groupBy("scale").count().collect(), reverse=True):
+        above, least = above + row["count"], row.scale
+        if above >= limit:
+            break
+    counted = counted.where(F.col("scale") >= least)
     return [r.piece for r in counted.orderBy(F.desc("n"), "piece").limit(limit).collect()]
 
 
@@ -189,7 +197,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_size: int =
         ids = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(flat.astype("<u4"))])
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)), ids, pa.array(decoded, pa.string())],
                                           names=["doc_id", "n_tokens", "ids", "decoded"])
-    return map_arrow(docs, run, "doc_id long, n_tokens long, ids binary, decoded string")
+    return map_arrow(docs, run, "doc_id long, n_tokens long, ids binary, decoded string", 6 << 20)
 
 
 def encode_texts(encoder: Encoder, lexicon: Lexicon, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
