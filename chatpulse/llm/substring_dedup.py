@@ -36,7 +36,7 @@ def _slot_of(doc_id, slots: int):
 
 def _messages(slot: np.ndarray, answer: bool, hashes: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
     """One row for each slot with all its hashes and their documents."""
-    order = np.argsort(slot, kind="stable")
+    order = np.lexsort((doc_ids, slot))  # runs of one doc_id compress well
     slot, cuts = np.unique(slot[order], return_index=True)
     offsets = pa.py_buffer((8 * np.append(cuts, len(order))).astype(np.int32))
     packed = [pa.Array.from_buffers(pa.binary(), len(slot), [None, offsets, pa.py_buffer(np.ascontiguousarray(v[order]))]) for v in (hashes, doc_ids)]
