@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions.bands import band
-from chatpulse.functions.text import words
+from chatpulse.functions.text import scoring_tokens, words
 from chatpulse.operators.lexicon import (INLINE_LIMIT, UDF_LIMIT, Lexicon, LexiconTooLarge, lexicon_problems,
                                          report_problems)
 from chatpulse.operators.moderation import verdicts
@@ -176,34 +176,33 @@ def score_with_udf(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame
 
 
 def _third_party_scorer():
-    """The original per-message polarity library, when it is installed."""
-    try:
-        from textblob import TextBlob
-    except ImportError:
-        return None
+    """The original per-message polarity library."""
+    from textblob import TextBlob
+
     return lambda text: TextBlob(text).sentiment.polarity
 
 
-def original_scorer_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def original_scorer_parity(spark: SparkSession, data_dir: str, source: str = "stored") -> DataFrame:
     """Compare lexicon scores with the original scorer on the same messages.
 
-    The original scorer's values are the scores stored with each document; where its
-    library is installed, it is also rerun on the text through a pandas UDF. One row per
-    (original band, lexicon band): messages, mean original and lexicon scores and the mean
-    absolute difference, so that agreement (the diagonal) and drift can be read off.
+    With `source` "stored", the original values are the scores kept with each document; with
+    "library", the original library scores the texts again through a pandas UDF and must be
+    installed. One row per (original band, lexicon band): messages, mean original and lexicon
+    scores, the mean absolute difference and the source, so that agreement (the diagonal) and
+    drift can be read off.
     """
     docs = stored_messages(read_table(spark, data_dir, "sentiment_docs"), "message", "sentiment_score")
     docs = docs.filter(F.col("message").isNotNull())
-    original = _third_party_scorer()
-    if original is not None:
-        docs = with_udf_score(docs, "message", original, "original")
+    if source == "library":
+        docs = with_udf_score(docs, "message", _third_party_scorer(), "original")
     else:
         docs = docs.withColumn("original", F.col("sentiment_score").cast("double"))
     scored = score_text(spark, data_dir, docs.filter(F.col("original").isNotNull()), ["doc_id"], "message")
     return (scored.groupBy(band("original").alias("original_band"), band("polarity").alias("lexicon_band"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("original").alias("mean_original"),
                  F.avg("polarity").alias("mean_lexicon"),
-                 F.avg(F.abs(F.col("original") - F.col("polarity"))).alias("mean_abs_diff")))
+                 F.avg(F.abs(F.col("original") - F.col("polarity"))).alias("mean_abs_diff"))
+            .withColumn("source", F.lit(source)))
 
 
 def fit_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,10 +220,14 @@ def fit_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = docs.join(verdicts(read_table(spark, data_dir, "moderation_labels")), "doc_id")
     lex = read_table(spark, data_dir, "lexicon").filter(F.col("kind") == "term")
     terms = lex.select("token", "kind", "weight", F.lower("token").alias("word"))
-    occ = labelled.select("verdict", F.explode(words("message")).alias("word"))
+    occ = labelled.select("verdict", F.explode(scoring_tokens(F.col("message"))).alias("word"))
     hits = (occ.join(terms.select("word").distinct(), "word")
             .groupBy("word").agg(F.count(F.when(F.col("verdict") == 1, 1)).alias("toxic_hits"),
                                  F.count(F.when(F.col("verdict") == 0, 1)).alias("clean_hits")))
+    # One row per term: written once, for its totals and for the join below.
+    path = work_dir(spark, "fit_term_weights")
+    hits.write.parquet(path)
+    hits = spark.read.schema(hits.schema).parquet(path)
     totals = hits.agg(F.sum("toxic_hits").alias("t1"), F.sum("clean_hits").alias("t0"),
                       F.count(F.lit(1)).alias("v")).first()
     t1, t0, v = totals["t1"] or 0, totals["t0"] or 0, max(totals["v"], 1)

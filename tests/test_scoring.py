@@ -85,11 +85,19 @@ def test_naive_bayes_against_brute_force(spark, small_dir):
         assert got[d][1] == (1 if p > 0.5 else 0)
 
 
-def test_fit_term_weights_orders_terms(spark, mid_dir):
-    out = sc.fit_term_weights(spark, mid_dir).collect()
-    assert out
-    for r in out:
-        assert -100 <= r["fitted_weight"] <= 100 or r["toxic_hits"] + r["clean_hits"] == 0
+def test_fitted_weights_separate_toxic_from_clean(spark, tmp_path):
+    """Messages made up for the test; emoticons count like words."""
+    docs = [(f"d{i}", "lame map" if i % 2 else "fun map :)") for i in range(40)]
+    spark.createDataFrame([(i, "u", m, None, "#a", 0.0) for i, m in docs],
+                          "doc_id string, username string, message string, timestamp string, channel string, sentiment_score float"
+                          ).write.parquet(str(tmp_path / "sentiment_docs.parquet"))
+    spark.createDataFrame([(i, "m", int("lame" in m)) for i, m in docs], "doc_id string, moderator string, toxic int").selectExpr(
+        "*", "string(null) AS reason", "timestamp '2026-03-02 00:00:00' AS labelled_at").write.parquet(str(tmp_path / "moderation_labels.parquet"))
+    spark.createDataFrame([("lame", "term", 10), ("fun", "term", -10), (":)", "term", 0), ("map", "term", 5), ("unseen", "term", 33)],
+                          "token string, kind string, weight int").write.parquet(str(tmp_path / "lexicon.parquet"))
+    got = {r.token: (r.fitted_weight, r.toxic_hits, r.clean_hits) for r in sc.fit_term_weights(spark, str(tmp_path)).collect()}
+    assert got["lame"][0] < -80 and got["fun"][0] > 80 and got[":)"] == (got["fun"][0], 0, 20)
+    assert abs(got["map"][0]) < 20 and got["unseen"] == (33, 0, 0)
 
 
 def test_original_scorer_parity_counts_all_scored(spark, mid_dir):
