@@ -46,11 +46,16 @@ FROM d GROUP BY doc_id
 HAVING count(*) FILTER (WHERE toxic = 1) > 0 AND count(*) FILTER (WHERE toxic = 0) > 0"""
 
 
+def _judged_rows(spark: SparkSession, data_dir: str, judged: DataFrame) -> DataFrame:
+    """The stored rows of judged documents, a small part of the store, before copies are dropped."""
+    return read_table(spark, data_dir, "sentiment_docs").join(judged.select("doc_id"), "doc_id", "left_semi")
+
+
 def toxic_band_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion table of the toxic band against moderators' latest verdicts."""
-    docs = with_band(stored_messages(read_table(spark, data_dir, "sentiment_docs"), "sentiment_score"))
-    paired = docs.filter(F.col("score").isNotNull()).join(
-        verdicts(read_table(spark, data_dir, "moderation_labels")), "doc_id")
+    judged = verdicts(read_table(spark, data_dir, "moderation_labels"))
+    docs = with_band(stored_messages(_judged_rows(spark, data_dir, judged), "sentiment_score"))
+    paired = docs.filter(F.col("score").isNotNull()).join(judged, "doc_id")
     return (paired.groupBy((F.col("band") == TOXIC).alias("predicted_toxic"),
                            F.col("verdict").alias("labelled_toxic"))
             .agg(F.count(F.lit(1)).alias("n")))
@@ -159,9 +164,9 @@ def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     separation is the share of pairs of a toxic and a clean document in which the toxic one scores
     lower, ties counting half. It follows from the documents per score; no pair is formed."""
-    docs = (stored_messages(read_table(spark, data_dir, "sentiment_docs"), "message", "sentiment_score")
-            .where("message IS NOT NULL AND sentiment_score IS NOT NULL")
-            .join(verdicts(read_table(spark, data_dir, "moderation_labels")), "doc_id"))
+    judged = verdicts(read_table(spark, data_dir, "moderation_labels"))
+    docs = (stored_messages(_judged_rows(spark, data_dir, judged), "message", "sentiment_score")
+            .where("message IS NOT NULL AND sentiment_score IS NOT NULL").join(judged, "doc_id"))
     scored = score_text(spark, data_dir, docs, ["doc_id"], "message")
     per = (scored.select("verdict", F.explode(F.create_map(F.lit("stored"), F.col("sentiment_score"), F.lit("lexicon"), F.col("polarity").cast("float")))
                          .alias("scorer", "score"))

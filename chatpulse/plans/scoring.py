@@ -149,7 +149,8 @@ def unknown_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_table(spark, data_dir, "lexicon").select(F.lower("token").alias("word")).distinct()
     # The lexicon is a fixed-size word list; adaptive execution broadcasts it once it has
     # measured it, and joins by a shuffle otherwise.
-    per = occ.join(known, "word", "left_anti").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # Counting first leaves one row per word for the join, however common the word is.
+    per = occ.groupBy("word").agg(F.count(F.lit(1)).alias("n")).join(known, "word", "left_anti")
     return top_k(per, "word", "n", 50).select("rank", "word", "n")
 
 
@@ -250,8 +251,9 @@ def channel_lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     occ = docs.select(channel_key().alias("channel"), F.explode(words("message")).alias("word"))
     known = (read_table(spark, data_dir, "lexicon").select(F.lower("token").alias("word")).distinct()
              .withColumn("known", F.lit(True)))
-    per = occ.join(known, "word", "left").groupBy("channel").agg(
-        F.count(F.lit(1)).alias("words"), F.count("known").alias("known_words"))
+    counted = occ.groupBy("channel", "word").agg(F.count(F.lit(1)).alias("n"))
+    per = counted.join(known, "word", "left").groupBy("channel").agg(
+        F.sum("n").alias("words"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("known_words"))
     return per.withColumn("coverage", F.col("known_words") / F.col("words"))
 
 
