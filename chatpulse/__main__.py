@@ -1,7 +1,8 @@
-"""Run one job and write its result as Parquet.
+"""Run one job and write its result as Parquet, or run the scoring service until it is stopped.
 
     python -m chatpulse JOB DATA_DIR OUTPUT [--master local[8]]
     python -m chatpulse --list
+    python -m chatpulse serve DATA_DIR OUTPUT --brokers HOST:PORT --topic chat-messages
 """
 
 from __future__ import annotations
@@ -10,10 +11,40 @@ import argparse
 import sys
 
 from chatpulse.plans import get_job, job_names
+from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import build_session
+from chatpulse.sources.topic import file_topic_stream, kafka_topic_stream
+from chatpulse.streaming.scoring import index_writer
+from chatpulse.streaming.service import start_chat_service
+
+
+def serve(argv: list[str]) -> int:
+    """The service: topic in; store or index, scored topic and quarantine out. DATA_DIR holds the
+    lexicon and, without brokers, the topic as files; OUTPUT keeps results and checkpoint."""
+    parser = argparse.ArgumentParser(prog="chatpulse serve", description=serve.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    parser.add_argument("--brokers", help="Kafka brokers; without them the topic is read and published as files")
+    parser.add_argument("--topic", default="chat-messages")
+    parser.add_argument("--scored-topic", default="scored-messages")
+    parser.add_argument("--index-format", help="Spark format of a document index that replaces the store")
+    parser.add_argument("--index-option", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--index-id-option", help="the index option that names the column with the document id")
+    parser.add_argument("--until-empty", action="store_true", help="stop when all present records are handled")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(master=args.master, app_name="chatpulse-service")
+    source = kafka_topic_stream(spark, args.brokers, args.topic) if args.brokers else file_topic_stream(spark, args.data_dir)
+    index = args.index_format and index_writer(args.index_format, dict(o.split("=", 1) for o in args.index_option), args.index_id_option)
+    start_chat_service(source, load_lexicon(spark, args.data_dir), args.output, index, args.brokers, args.scored_topic,
+                       available_now=args.until_empty).awaitTermination()
+    return 0
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["serve"]:
+        return serve(argv[1:])
     parser = argparse.ArgumentParser(prog="chatpulse", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")

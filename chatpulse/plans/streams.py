@@ -13,13 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.operators.capture import encode_records
 from chatpulse.operators.lexicon import Lexicon
 from chatpulse.operators.payload import parse_payload, with_event_time
 from chatpulse.plans.dashboard import DASHBOARD_CHARTS
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import ensure_utc, work_dir
-from chatpulse.sinks.batches import batch_folder, write_batch
 from chatpulse.sources.landing import read_landing
 from chatpulse.sources.tables import read_stream_table, read_table
 from chatpulse.sources.topic import file_topic_stream
@@ -27,6 +25,7 @@ from chatpulse.streaming.capture import start_capture_stream
 from chatpulse.streaming.dashboard import dashboard_from_partials, read_partials, start_dashboard_stream
 from chatpulse.streaming.scoring import (STORE_SCHEMA, accepted, read_quarantine, read_store, score_records,
                                          start_scoring_stream, with_record_id)
+from chatpulse.streaming.service import publish_batch, start_chat_service
 from chatpulse.streaming.top_chatters import start_chatter_counts, top_chatters_from_updates
 from chatpulse.streaming.windows import (band_counts_series, closed_band_counts, start_append,
                                          unique_messages_series)
@@ -132,11 +131,7 @@ def publish_scored_records(spark: SparkSession, data_dir: str, out_dir: str | No
     lexicon = load_lexicon(spark, data_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        messages = encode_records(accepted(score_records(batch, lexicon)), "sentiment_score")
-        write_batch(messages, f"{out}/topic", batch_id)
-        if bootstrap_servers:
-            (spark.read.schema(messages.schema).parquet(batch_folder(f"{out}/topic", batch_id)).write.format("kafka")
-             .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+        publish_batch(score_records(batch, lexicon), batch_id, f"{out}/topic", bootstrap_servers, topic)
 
     (file_topic_stream(spark, data_dir).writeStream.foreachBatch(each).option("checkpointLocation", f"{out}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
@@ -170,3 +165,18 @@ def topic_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
         table.write.mode("overwrite").parquet(f"{out}/charts/{name}")
         rows.append(spark.read.schema(table.schema).parquet(f"{out}/charts/{name}"))
     return reduce(DataFrame.unionByName, rows)
+
+
+def run_chat_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the scoring service over the stored topic and return its ledger: per topic partition, how
+    many records came, were stored and were quarantined, and the last offset."""
+    ensure_utc(spark)
+    out = out_dir or work_dir(spark, "run_chat_service")
+    start_chat_service(file_topic_stream(spark, data_dir), load_lexicon(spark, data_dir), out, available_now=True).awaitTermination()
+    count = lambda rows, name: rows.groupBy("partition").agg(F.count(F.lit(1)).alias(name))
+    came = read_table(spark, data_dir, "topic_records").groupBy("partition").agg(
+        F.count(F.lit(1)).alias("records"), F.max("offset").alias("last_offset"))
+    return (came.join(count(read_store(spark, f"{out}/store"), "stored"), "partition", "left")
+            .join(count(read_quarantine(spark, f"{out}/quarantine"), "quarantined"), "partition", "left")
+            .select("partition", "records", F.coalesce("stored", F.lit(0)).alias("stored"),
+                    F.coalesce("quarantined", F.lit(0)).alias("quarantined"), "last_offset"))

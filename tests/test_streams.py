@@ -296,3 +296,13 @@ def test_scorer_accuracy_counts_pairs(spark, small_dir):
     assert set(got) == {"stored", "lexicon"} and 0 <= got["lexicon"].separation <= 1
     assert (got["stored"].toxic_n, got["stored"].clean_n) == (len(toxic), len(clean)) == (got["lexicon"].toxic_n, got["lexicon"].clean_n)
     assert abs(got["stored"].separation - won) < 1e-12
+
+
+def test_service_command_resumes_and_accounts_for_every_record(spark, small_dir, tmp_path):
+    from chatpulse.__main__ import main
+    out = str(tmp_path / "service")
+    for _ in range(2):  # the second start finds nothing new
+        assert main(["serve", small_dir, out, "--until-empty"]) == 0
+    ledger = st.run_chat_service(spark, small_dir, out).collect()
+    assert ledger and all(r.records == r.stored + r.quarantined for r in ledger)
+    assert rows_of_spark(read_store(spark, f"{out}/store")) == rows_of_spark(st.score_topic_stream(spark, small_dir, str(tmp_path / "s")))
