@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def build_session(master: str | None = None, app_name: str = "chatpulse",
@@ -40,6 +42,15 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers that start from now on find this package where the driver found it, also
+    when it is not installed and the session was started from another folder."""
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_PARENT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [PACKAGE_PARENT, *paths]))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

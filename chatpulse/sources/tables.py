@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from chatpulse.session import share_package
 from chatpulse.sinks.paths import is_folder
 
 # Schemas of the tables the jobs read. Reading with an explicit schema skips inference and
@@ -69,6 +70,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table `name` from `data_dir` with its known schema."""
+    share_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
