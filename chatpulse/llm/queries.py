@@ -9,7 +9,7 @@ from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, pack
                            vectors)
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
-from chatpulse.sources.tables import read_table, table_path
+from chatpulse.sources.tables import read_table
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inner_product_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 largest inner products of every fiftieth embedding with all others, in whole numbers."""
-    rows = vectors.usable(spark.read.parquet(table_path(data_dir, "embeddings"))).withColumn(
+    rows = vectors.usable(read_table(spark, data_dir, "embeddings")).withColumn(
         "vector", F.transform("vector", lambda x: F.floor(256 * x)))
     return top_k_search.exact_top_k(rows, rows.where("vec_id % 50 = 0"), k=5)
 
 
 def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest embeddings found for every fiftieth one, by cosine."""
-    rows = vectors.usable(spark.read.parquet(table_path(data_dir, "embeddings")))
+    rows = vectors.usable(read_table(spark, data_dir, "embeddings"))
     return nearest_neighbours.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), k=5)
 
 
