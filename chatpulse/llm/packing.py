@@ -4,7 +4,7 @@ A solution is a set of bins. Crossover takes the fullest bins of one parent whol
 drops the other's bins that hold any of the same pieces and packs what these displaced by best fit.
 The corpus is dealt into shards of some thousand pieces. Each shard is worked on by several
 islands, which exchange their best solutions between epochs. The bins that a shard could not fill
-are opened again and packed together with those of the other shards.
+are opened again and packed together with those of the other shards, as long as this saves bins.
 """
 
 from __future__ import annotations
@@ -113,10 +113,11 @@ def _island(size: int, generations: int, people: int, epoch: int):
     return run
 
 
-def _packed(pieces: DataFrame, size: int, shard_pieces: int, islands: int, epochs: int, generations: int, people: int) -> DataFrame:
-    """shard, piece_id, length and bin (within the shard) of pieces (piece_id, length), best island's solution."""
+def _packed(pieces: DataFrame, level: int, size: int, shard_pieces: int, islands: int, epochs: int, generations: int, people: int) -> DataFrame:
+    """shard, piece_id, length and bin (within the shard) of pieces (piece_id, length), best island's
+    solution. Each level deals the pieces anew."""
     shards = 1 + pieces.count() // shard_pieces
-    rows = pieces.select("piece_id", "length", F.pmod(F.xxhash64("piece_id"), F.lit(shards)).alias("shard"),
+    rows = pieces.select("piece_id", "length", F.pmod(F.xxhash64("piece_id", F.lit(level)), F.lit(shards)).alias("shard"),
                          F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), F.expr("cast(array() as array<long>)").alias("elites"))
     for epoch in range(epochs):
         solved = written(rows.groupBy("shard", "island").applyInArrow(
@@ -156,17 +157,28 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_i
     doc_id or lacks one. An empty table gives an empty result."""
     # The number of a piece must be the same whenever it is read: it is written with the piece.
     pieces = written(tokenized_pieces(docs, tokenizer_file, size, end_id).withColumn("piece_id", F.monotonically_increasing_id()), "packing")
-    left, placed, level = pieces.select("piece_id", F.col("length").cast("int").alias("length")), [], 0
+    left, placed, level, opened = pieces.select("piece_id", F.col("length").cast("int").alias("length")), [], 0, None
     while True:
-        packed = written(_packed(left, size, shard_pieces, islands, epochs, generations, people), "packing")
-        bins = packed.groupBy("shard", "bin").agg(F.sum("length").alias("filled"))
-        shards = bins.select("shard").distinct().count()
+        packed = written(_packed(left.select("piece_id", "length"), level, size, shard_pieces, islands, epochs, generations, people), "packing")
+        packed = packed.withColumn("level", F.lit(level))
+        bins = packed.groupBy("shard", "bin").agg(F.sum("length").alias("filled"), F.min("length").alias("shortest"))
         # A full corpus leaves few bins with much room; they are packed anew across shards.
-        loose = bins.where(F.col("filled") < 0.98 * size) if shards > 1 else bins.where("false")
-        placed.append(packed.join(loose, ["shard", "bin"], "left_anti").withColumn("level", F.lit(level)))
-        if shards <= 1:
+        roomy = F.col("filled") < 0.98 * size
+        found = bins.agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("bins"), F.min(F.when(roomy, F.col("shortest"))).alias("shortest")).first()
+        if opened is not None and found.bins >= opened:
+            placed.append(left)  # nothing saved: the opened bins stay as they were
             break
-        left, level = packed.join(loose, ["shard", "bin"], "left_semi").select("piece_id", "length"), level + 1
+        if found.shards <= 1 or found.shortest is None:
+            placed.append(packed)
+            break
+        # A piece that has no room beside it even for the shortest one is alone in every packing.
+        alone = (F.col("filled") == F.col("shortest")) & (F.col("filled") + found.shortest > size)
+        loose = bins.where(roomy & ~alone)
+        opened = loose.count()
+        placed.append(packed.join(loose, ["shard", "bin"], "left_anti"))
+        if not opened:
+            break
+        left, level = packed.join(loose.select("shard", "bin"), ["shard", "bin"], "left_semi"), level + 1
     sequences = placed[0]
     for more in placed[1:]:
         sequences = sequences.unionByName(more)

@@ -110,6 +110,23 @@ def test_packing(spark, documents):
     assert len(filled) <= 1.05 * total / 64 + 1
 
 
+def test_packing_ends_with_room_that_nothing_fills(spark, documents, monkeypatch):
+    packed, levels = packing._packed, []
+
+    def counted(*args):
+        levels.append(args)
+        assert len(levels) < 12
+        return packed(*args)
+    monkeypatch.setattr(packing, "_packed", counted)
+    path = tokenizer_path("word_bpe_49k.json")
+    for lengths, least in (([40] * 90, 90), ([30, 31, 33, 34, 36] * 30, 90)):
+        levels.clear()
+        texts = {i: " ".join(["the"] * (n - 1)) for i, n in enumerate(lengths)}
+        rows = packing.pack_documents(documents(texts), path, size=64, shard_pieces=16).collect()
+        assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(lengths))
+        assert least <= len({r.sequence_id for r in rows}) <= 1.1 * least
+
+
 def test_token_round_trip(spark, documents):
     from tokenizers import Tokenizer
     path = tokenizer_path("byte_bpe_50k.json")
