@@ -96,8 +96,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: i
 
 
 def _across(percent: int, least: np.ndarray):
-    """Links between components of one bucket. `guest` marks the bucket's classes outside its
-    largest component, which come to every part of it, `host` the classes that belong to the part."""
+    """Links between components of one bucket, of which a group has two parts: `guest` marks classes
+    of the first that are outside the bucket's largest component, `host` all classes of the second."""
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         band, rows = key[0].as_py(), rows.combine_chunks()
         name, component = rows.column("class").to_pylist(), rows.column("component").to_numpy()
@@ -105,9 +105,10 @@ def _across(percent: int, least: np.ndarray):
         hosts = np.flatnonzero(rows.column("host").to_numpy())
         earlier = hashes.reshape(len(rows), BANDS, ROWS)[:, :band]
         root, links = {c: c for c in component.tolist()}, []
-        for i in np.flatnonzero(rows.column("guest").to_numpy()):
-            # Pairs that share an earlier band meet in that band's bucket.
-            other = hosts[(component[hosts] != component[i]) & ~(earlier[hosts] == earlier[i]).all(axis=2).any(axis=1)]
+        guest = rows.column("guest").to_numpy()
+        for i in np.flatnonzero(guest):
+            # Pairs that share an earlier band meet in that band's bucket; two guests of one part meet once.
+            other = hosts[(component[hosts] != component[i]) & (~guest[hosts] | (hosts > i)) & ~(earlier[hosts] == earlier[i]).all(axis=2).any(axis=1)]
             for j in other[possible(hashes[other], np.broadcast_to(hashes[i], (len(other), BANDS * ROWS)), least)]:
                 a, b = _root(root, component[i]), _root(root, component[j])
                 if a != b and _similar(shingles[int(i)].values.to_numpy(), shingles[int(j)].values.to_numpy(), percent):
@@ -123,13 +124,15 @@ def _root(root: dict[int, int], x: int) -> int:
     return x
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-6,
+                          part_shingles: int = 1_000_000) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id that can be reached), kept (is it this one).
 
     Documents are linked if their sets of `shingle_words`-word shingles (A-Z in lower case, words
     between ASCII white space) have a Jaccard similarity of at least `percent` / 100. A text with
     fewer words is one shingle; a null or empty text has none and is linked with nothing, like a
-    row without a doc_id. Each row is judged by its own text. An empty table gives an empty result."""
+    row without a doc_id. Each row is judged by its own text. An empty table gives an empty result.
+    Large buckets are compared in parts of about `part_shingles` shingles, two or three at a time."""
     docs = texts(docs)
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -166,15 +169,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     placed = members.join(components, members["class"] == components["node"], "left").select(
         *bucket, "class", "n_shingles", F.coalesce("component", "class").alias("component"))
     sizes = placed.groupBy(*bucket, "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
-    mixed = (sizes.groupBy(*bucket).agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("n"), F.sum("shingles").alias("shingles"))
-             .where("n > 1").select(*bucket, F.col("largest.component").alias("largest"), (1 + F.col("shingles") / 1_000_000).cast("int").alias("parts")))
+    mixed = (sizes.groupBy(*bucket).agg(F.max(F.struct("n", "component", "shingles")).alias("largest"), F.count("*").alias("n"), F.sum("shingles").alias("shingles"))
+             .where("n > 1").select(*bucket, F.col("largest.component").alias("largest"),
+                                    (1 + (F.col("shingles") - F.col("largest.shingles")) / part_shingles).cast("int").alias("guest_parts"),
+                                    (1 + F.col("largest.shingles") / part_shingles).cast("int").alias("other_parts")))
+    # Guests (classes outside the largest component) have the first parts, the others the last guest
+    # part and those after it. Each part of guests meets itself and every later part once.
+    deal = lambda parts: F.pmod(F.xxhash64("class"), parts).cast("int")
+    outside = F.col("component") != F.col("largest")
     rows = placed.join(mixed, bucket).select(
-        *bucket, "class", "component", "parts", (F.col("component") != F.col("largest")).alias("guest"),
-        F.pmod(F.xxhash64("class"), "parts").cast("int").alias("own"))
-    visits = F.when(F.col("guest"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
-    rows = rows.withColumn("part", F.explode(visits)).withColumn("host", F.col("part") == F.col("own"))
+        *bucket, "class", "component", "guest_parts", "other_parts", outside.alias("outside"),
+        F.when(outside, deal("guest_parts")).otherwise(F.col("guest_parts") - 1 + deal("other_parts")).alias("own"))
+    group = lambda first, second: F.struct(first.alias("first"), second.alias("second"))
+    earlier = F.transform(F.sequence(F.lit(0), F.least("own", F.col("guest_parts") - 1)), lambda first: group(first, F.col("own")))
+    later = F.transform(F.sequence("own", F.col("guest_parts") + F.col("other_parts") - 2), lambda second: group(F.col("own"), second))
+    rows = rows.withColumn("group", F.explode(F.when(F.col("outside"), F.array_union(earlier, later)).otherwise(earlier))).select(
+        *bucket, "class", "component", "group.first", "group.second",
+        (F.col("outside") & (F.col("group.first") == F.col("own"))).alias("guest"), (F.col("group.second") == F.col("own")).alias("host"))
     rows = rows.join(classes.select("class", "signature"), "class").join(sets, "class")
-    more = rows.groupBy(*bucket, "part").applyInArrow(_across(percent, least_matches(percent / 100, miss)), "a long, b long")
+    more = rows.groupBy(*bucket, "first", "second").applyInArrow(_across(percent, least_matches(percent / 100, miss)), "a long, b long")
     components = connected_components(links.unionByName(more))
 
     groups = classes.join(components, classes["class"] == components["node"], "left").select(*same, F.coalesce("component", "class").alias("component"))

@@ -79,6 +79,22 @@ def test_near_duplicates(spark, documents, width):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in texts}
 
 
+def test_near_duplicates_compare_large_buckets_in_parts(spark, documents, monkeypatch):
+    rng, across = random.Random(4), near_duplicates._across
+    template = words(rng, 100)
+    texts = {i: f"{template} {words(rng, 30)}" for i in range(150)}
+    texts |= {200 + i: texts[i] + " more" for i in range(0, 150, 10)}
+
+    def bounded(*args):
+        def run(key, rows):
+            assert len(rows) <= 75, "a task holds most of a bucket"
+            return across(*args)(key, rows)
+        return run
+    monkeypatch.setattr(near_duplicates, "_across", bounded)
+    found = near_duplicates.near_duplicate_groups(documents(texts), part_shingles=2000).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - 200 if i >= 200 else i for i in texts}
+
+
 def test_personal_data(spark, documents):
     texts = {1: "mail a.b@mail.example.com, or +1 (389) 555-5010 and 10.0.0.999 1.2.3.4.5", 2: "card 4111 1111 1111 1111; 4111 1111 1111 1112",
              3: "password=e3b3ed3cc8548923d6 é 漢 x@y.zz_b@c.dd", 4: None, 5: "", 6: "nothing here, version 2.0", 7: "1" * 20_000 + "@" * 3}
