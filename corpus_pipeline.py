@@ -33,9 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates."""
-    others = near_duplicates.near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, that with the smallest doc_id. Rows that repeat a
+    doc_id or lack one are told apart."""
+    # The number of a row must be the same whenever it is read: it is written with the row.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("nr"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), "near_duplicates")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("nr").alias("doc_id"), "row.text"))
+    groups = written(groups.select(F.col("doc_id").alias("nr"), "component_id"), "near_duplicates")
+    shared = groups.join(groups.where("nr != component_id").select("component_id").distinct(), "component_id")
+    members = shared.join(rows.select("nr", "row.doc_id"), "nr")
+    best = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "nr")).getField("nr").alias("best"))
+    others = shared.join(best, "component_id").where("nr != best").select("nr")
+    return rows.join(others, "nr", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
