@@ -30,7 +30,7 @@ PATTERNS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r'(?<![A-Za-z0-9])(?:(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key) ?[=:] ?"?[^\s"]{8,200}"?|(?=[A-Z]{0,19}[0-9])[A-Z0-9]{20}(?![A-Za-z0-9]))',
+    "secret": r'(?<![A-Za-z0-9])(?:(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key) ?[=:] ?"?[^\s"]{8,}+"?|(?=[A-Z]{0,19}[0-9])[A-Z0-9]{20}(?![A-Za-z0-9]))',
 }
 #: Phone numbers without a dialling code: an area code, then seven digits.
 NATIONAL = r"(?<![0-9+] ?)(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}(?![0-9-])"

@@ -107,6 +107,13 @@ def test_personal_data(spark, documents):
     assert got[1][1] == "mail [EMAIL], or [PHONE] and 10.0.0.999 [IP].5" and got[6][1] == texts[6] and got[4][1] is None
 
 
+def test_long_credentials_are_covered_whole(spark, documents):
+    value = "eyJ0" + "aB3_." * 500  # made up for this test
+    text = documents({1: f'token={value} and password: "{value}" end'}).select(personal_data.proposed_spans(F.col("text")).alias("spans"), "text")
+    found = text.select(personal_data.redact(F.col("text"), F.filter("spans", lambda s: s.getField("kind") == personal_data.KINDS.index("secret")))).first()[0]
+    assert found == "[SECRET] and [SECRET] end"
+
+
 def test_packing(spark, documents):
     from tokenizers import Tokenizer
     path = tokenizer_path("word_bpe_49k.json")
