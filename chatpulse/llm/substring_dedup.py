@@ -81,8 +81,7 @@ def _answers(slots: int, originals: bool):
 
 
 def _places(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Of all documents with an id: word hashes, each word's doc_id, its place and how many words follow."""
-    batch = batch.filter(batch.column("doc_id").is_valid())
+    """Word hashes, each word's doc_id, its place and how many words follow."""
     words, bounds = word_hashes(batch.column("text"))
     lengths = np.diff(bounds)
     place = np.arange(len(words)) - np.repeat(bounds[:-1], lengths)
@@ -105,6 +104,7 @@ def dedup_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     remove nothing; rows that repeat a doc_id don't remove each other's words. An empty table gives
     an empty result."""
     docs = texts(docs)
+    unnamed, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = 1 + size // SLOT_BYTES
 
@@ -148,9 +148,15 @@ def dedup_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(
             (("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())))})
 
-    dealt = docs.withColumn("slot", F.coalesce(F.pmod(F.floor(F.pmod("doc_id", F.lit(2**31)) * 40503 / 256), F.lit(slots)), F.lit(0)).cast("int"))
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = pa.table({"hashes": pa.array([], pa.binary()), "doc_ids": pa.array([], pa.binary())})
+        for batch in small_batches(batches):
+            yield from remove(pa.Table.from_batches([batch]), nothing).to_batches()
+
+    dealt = docs.withColumn("slot", F.pmod(F.floor(F.pmod("doc_id", F.lit(2**31)) * 40503 / 256), F.lit(slots)).cast("int"))
     grouped = dealt.groupBy("slot")
     anchors = docs.mapInArrow(ask_anchors, MESSAGES).groupBy("slot").applyInArrow(_answers(slots, originals=True), MESSAGES)
     windows = (grouped.cogroup(anchors.groupBy("slot")).applyInArrow(ask_windows, MESSAGES)
                .groupBy("slot").applyInArrow(_answers(slots, originals=False), MESSAGES))
-    return grouped.cogroup(windows.groupBy("slot")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
+    result = "doc_id long, n_words long, n_removed long, kept string"
+    return grouped.cogroup(windows.groupBy("slot")).applyInArrow(remove, result).unionByName(unnamed.mapInArrow(keep, result))

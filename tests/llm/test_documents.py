@@ -41,6 +41,12 @@ def test_repeated_passages(spark, documents):
     assert got == want and any(n for _, n, _ in want.values())
 
 
+def test_repeated_passages_without_id_stay_where_they_are(spark, documents):
+    docs = documents([(None, f"some  words {i}") for i in range(40)]).repartition(4)
+    found = substring_dedup.dedup_passages(docs).select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.kept for r in found) == sorted(f"some words {i}" for i in range(40)) and len({r.task for r in found}) > 1
+
+
 def test_repeated_lines(spark, documents):
     texts = corpus()
     key = lambda x: re.sub("[A-Z]", lambda m: m[0].lower(), x.strip(" \t\n\x0b\x0c\r"))
