@@ -149,15 +149,12 @@ def test_late_record_is_stored_and_totalled_but_not_windowed(spark, mid_dir, tmp
     staged, out = str(tmp_path / "topic"), str(tmp_path / "out")
     lex = load_lexicon(spark, mid_dir)
 
-    def accepted_stream():
-        topic = topic_files_stream(spark, f"{staged}/*/*.parquet")
-        return score_records(topic, lex).filter(F.col("reject_reason").isNull())
-
     def run_all():
         start_append(unique_messages_series(with_event_time(parse_payload(
             topic_files_stream(spark, f"{staged}/*/*.parquet"))).filter(F.col("reject_reason").isNull())),
             f"{out}/series", f"{out}/ck_series").awaitTermination()
-        start_dashboard_stream(accepted_stream(), f"{out}/partials", f"{out}/ck_dash").awaitTermination()
+        start_dashboard_stream(topic_files_stream(spark, f"{staged}/*/*.parquet"), lambda t: accepted(score_records(t, lex)),
+                               f"{out}/partials", f"{out}/ck_dash").awaitTermination()
         st.run_scoring(topic_files_stream(spark, f"{staged}/*/*.parquet"), lex, f"{out}/scoring")
 
     _topic_rows(spark, [(0, "2026-03-02T12:00:00", "gg"), (1, "2026-03-02T12:05:00", "good game"),
@@ -178,7 +175,6 @@ def test_late_record_is_stored_and_totalled_but_not_windowed(spark, mid_dir, tmp
 
 def test_compacted_partials_give_the_same_dashboard(spark, mid_dir, tmp_path):
     from chatpulse.streaming.dashboard import compact_partials, dashboard_from_partials, read_partials
-    from chatpulse.streaming.scoring import score_records as score
     lex = load_lexicon(spark, mid_dir)
     topic = file_topic_batch(spark, mid_dir)
     staged, out = str(tmp_path / "topic"), str(tmp_path / "out")
@@ -186,9 +182,8 @@ def test_compacted_partials_give_the_same_dashboard(spark, mid_dir, tmp_path):
     from chatpulse.streaming.dashboard import start_dashboard_stream
 
     def run():
-        stream = score(topic_files_stream(spark, f"{staged}/*/*.parquet"), lex)
-        start_dashboard_stream(stream.filter(F.col("reject_reason").isNull()), f"{out}/partials",
-                               f"{out}/ck").awaitTermination()
+        start_dashboard_stream(topic_files_stream(spark, f"{staged}/*/*.parquet"), lambda t: accepted(score_records(t, lex)),
+                               f"{out}/partials", f"{out}/ck").awaitTermination()
 
     halves[0].write.parquet(f"{staged}/a")
     run()
