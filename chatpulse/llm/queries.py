@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import (line_dedup, near_duplicates, nearest_neighbours, packing, personal_data, quality, substring_dedup, token_files, token_lexicon, top_k_search,
+from chatpulse.llm import (cutting_stock, line_dedup, near_duplicates, nearest_neighbours, packing, personal_data, quality, substring_dedup, token_files, token_lexicon, top_k_search,
                            vectors)
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
@@ -83,3 +83,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("row.doc_id", *map(number, ("email", "ip", "card", "phone")),
                         F.sha2(personal_data.spans_text(certain).cast("binary"), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the token ids of all documents into sequences of 2048 with little padding."""
+    return cutting_stock.pack_by_patterns(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
