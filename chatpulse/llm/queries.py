@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import (cutting_stock, line_dedup, near_duplicates, nearest_neighbours, packing, personal_data, quality, substring_dedup, token_files, token_lexicon, top_k_search,
+from chatpulse.llm import (cutting_stock, lexical_search, line_dedup, near_duplicates, nearest_neighbours, packing, personal_data, quality, substring_dedup, token_files, token_lexicon, top_k_search,
                            vectors)
 from chatpulse.llm.tokens import tokenizer_path
 from chatpulse.session import work_dir
@@ -88,3 +88,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 2048 with little padding."""
     return cutting_stock.pack_by_patterns(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, to find leaked test questions."""
+    return lexical_search.ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
