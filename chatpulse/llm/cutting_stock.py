@@ -16,6 +16,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,6 +26,7 @@ from chatpulse.llm.tokens import encode_words, load_encoder, tokenizer_text
 
 JOB = "cutting_stock"
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PLACED = f"{PIECE}, sequence_id long, offset long"
 PLACE = "class int, first long, last long, copies int, sequence long, place long"
 
 
@@ -105,45 +107,43 @@ def plan_sequences(histogram: dict[int, int], size: int, width: int, pool_price:
     return rows, sequences, pool
 
 
-def _token_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: int) -> DataFrame:
-    """The documents' ids, closed by `end_id` and cut at multiples of `size`: PIECE and, of shorter
-    pieces, the ids."""
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer_file))
-
+def _token_pieces(docs: DataFrame, model: Broadcast, size: int, end_id: int) -> DataFrame:
+    """The documents' ids, closed by `end_id` and cut at multiples of `size`: PIECE and version."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             ids, offsets = encode_words(load_encoder(model.value), batch.column("text"), end_id)
-            data, rows = memoryview(ids.astype("<u4").tobytes()), []
-            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets.tolist(), offsets[1:].tolist()):
-                for at in range(a, b, size):
-                    own = data[4 * at:4 * min(at + size, b)]
-                    rows.append((doc_id, at - a, len(own) // 4, zlib.crc32(own), b - a, None if len(own) == 4 * size else own))
-            kinds = [pa.int64()] * 5 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
-    return docs.mapInArrow(cut, f"{PIECE}, ids binary")
-
-
-def _cut_pool(size: int, sequences: int, pool: int):
-    """Cut pieces (PIECE, ids, place) where the pool's sequences end. What is left after the last full
-    one makes sequences whose lengths are powers of two, which need no padding."""
+            data, rows = memoryview(ids.astype("<u4")), []
+            for doc_id, version, a, b in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version")), offsets.tolist(), offsets[1:].tolist()):
+                rows.extend((doc_id, at - a, min(size, b - at), zlib.crc32(data[at:min(at + size, b)]), b - a, version) for at in range(a, b, size))
+            yield _columns(rows, f"{PIECE}, version long")
+    return docs.mapInArrow(cut, f"{PIECE}, version long")
+
+
+def _columns(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names = [field.split()[0] for field in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(len(names))], names=names)
+
+
+def _cut_pool(model: Broadcast, size: int, end_id: int, sequences: int, pool: int):
+    """Cut pieces (PIECE, place, and their documents' text) where the pool's sequences end. What is left
+    after the last full one makes sequences whose lengths are powers of two, which need no padding."""
     full = pool // size * size
     ends = list(accumulate((1 << b for b in reversed(range(size.bit_length())) if (pool - full) >> b & 1), initial=full))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for r in batch.to_pylist():
-                at, end, ids = r["place"], r["place"] + r["length"], memoryview(r["ids"])
+        for batch in small_batches(batches):
+            ids, offsets = encode_words(load_encoder(model.value), batch.column("text"), end_id)
+            data, rows = memoryview(ids.astype("<u4")), []
+            for r, offset in zip(batch.drop_columns("text").to_pylist(), offsets.tolist()):
+                at, end = r["place"], r["place"] + r["length"]
                 while at < end:
                     tail = bisect_right(ends, at) - 1
                     begin, until, number = (at // size * size, at // size * size + size, at // size) if at < full else (ends[tail], ends[tail + 1], full // size + tail)
-                    until, skip = min(until, end), at - r["place"]
-                    rows.append((r["doc_id"], r["start"] + skip, until - at, zlib.crc32(ids[4 * skip:4 * (skip + until - at)]),
-                                 r["doc_tokens"], sequences + number, at - begin))
+                    until, start = min(until, end), r["start"] + at - r["place"]
+                    own = data[offset + start:offset + start + until - at]
+                    rows.append((r["doc_id"], start, until - at, zlib.crc32(own), r["doc_tokens"], sequences + number, at - begin))
                     at = until
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)],
-                                             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            yield _columns(rows, PLACED)
     return run
 
 
@@ -157,11 +157,13 @@ def pack_by_patterns(docs: DataFrame, tokenizer_file: str, size: int = 2048, end
     empty text is one id, the end. Every row is packed, also one that repeats a doc_id or lacks one.
     Other columns may have any names. An empty table gives an empty result."""
     # The number of a piece must be the same whenever it is read: it is written with the piece.
-    pieces = written(_token_pieces(texts(docs), tokenizer_file, size, end_id).withColumn("piece_id", F.monotonically_increasing_id()), JOB)
-    spark = pieces.sparkSession
+    spark = docs.sparkSession
+    model = spark.sparkContext.broadcast(tokenizer_text(tokenizer_file))
+    docs = texts(docs).withColumn("version", F.xxhash64("text"))
+    pieces = written(_token_pieces(docs, model, size, end_id).withColumn("piece_id", F.monotonically_increasing_id()), JOB)
     # Ranks are counted within the task that wrote a piece, then shifted by what came before it.
     kind = F.when(F.col("length") == size, size // width + 1).otherwise(F.ceil(F.col("length") / width)).cast("int")
-    ranked = pieces.drop("ids").select("*", F.shiftright("piece_id", 33).alias("task"), kind.alias("class"))
+    ranked = pieces.select("*", F.shiftright("piece_id", 33).alias("task"), kind.alias("class"))
     counts = written(ranked.groupBy("class", "length", "task").agg(F.count("*").alias("n")), JOB)
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most `size` rows
     places, sequences, pool = plan_sequences(histogram, size, width, pool_price)
@@ -170,10 +172,15 @@ def pack_by_patterns(docs: DataFrame, tokenizer_file: str, size: int = 2048, end
     own = F.row_number().over(Window.partitionBy("length", "task").orderBy("piece_id")) - 1
     ranked = ranked.withColumn("own", own).join(counted, ["length", "task"]).withColumn("rank", F.col("own") + F.col("before"))
     placed = written(ranked.join(F.broadcast(spark.createDataFrame(places, PLACE)), "class").where("rank >= first AND rank < last").select(
-        *(f.split()[0] for f in PIECE.split(", ")), "piece_id", (F.col("sequence") + F.expr("(rank - first) DIV copies")).alias("sequence_id"),
+        *(f.split()[0] for f in PIECE.split(", ")), "version", "piece_id", (F.col("sequence") + F.expr("(rank - first) DIV copies")).alias("sequence_id"),
         (F.col("place") + (F.col("rank") - F.col("first")) * F.col("length")).alias("place")), JOB)
     within = Window.partitionBy("sequence_id").orderBy("piece_id")
     whole = placed.where("sequence_id IS NOT NULL").withColumn("offset", F.sum("length").over(within) - F.col("length"))
+    # A pooled piece is cut anew from its document's text, of which any equal row will do.
     pooled = written(placed.where("sequence_id IS NULL").drop("sequence_id"), JOB)
-    parts = pooled.join(pieces.select("piece_id", "ids"), "piece_id").mapInArrow(_cut_pool(size, sequences, pool), f"{PIECE}, sequence_id long, offset long")
+    same = docs.doc_id.eqNullSafe(F.col("own_id")) & (docs.version == F.col("own_version"))
+    keys = pooled.select(F.col("doc_id").alias("own_id"), F.col("version").alias("own_version")).distinct()
+    sources = docs.join(keys, same, "left_semi").dropDuplicates(["doc_id", "version"]).select(F.col("doc_id").alias("own_id"), F.col("version").alias("own_version"), "text")
+    same = pooled.doc_id.eqNullSafe(F.col("own_id")) & (pooled.version == F.col("own_version"))
+    parts = pooled.join(sources, same).drop("own_id", "own_version").mapInArrow(_cut_pool(model, size, end_id, sequences, pool), PLACED)
     return whole.select(*parts.columns).unionByName(parts)
