@@ -16,7 +16,7 @@ from chatpulse.operators.stored import channel_key, stored_messages
 from chatpulse.operators.topk import top_k
 from chatpulse.operators.udf_scoring import python_polarity, with_udf_score
 from chatpulse.session import ensure_utc, work_dir
-from chatpulse.sinks import snapshots
+from chatpulse.sinks import keyed_store
 from chatpulse.sources.tables import read_table
 
 def polarity_sql(source_sql: str, key: str = "doc_id", text: str = "message") -> str:
@@ -106,8 +106,8 @@ STORE_COLUMNS = ["doc_id", "username", "message", "timestamp", "channel"]
 def rescore_stored_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Re-score every stored message with the current lexicon, keeping the previous score.
 
-    The store is updated by doc_id (a new snapshot replaces the rows of the rescored
-    documents); rerunning it over the same input gives the same store.
+    The store is updated by doc_id (the rows of the rescored documents are
+    replaced); rerunning it over the same input gives the same store.
     """
     docs = stored_messages(read_table(spark, data_dir, "sentiment_docs"), *STORE_COLUMNS[1:],
                            "sentiment_score")
@@ -115,7 +115,7 @@ def rescore_stored_history(spark: SparkSession, data_dir: str, store_root: str |
                           ["doc_id"], "message", "sentiment_score")
     rescored = rescored.select(*STORE_COLUMNS, "previous_score", "sentiment_score")
     root = store_root or work_dir(spark, "rescored_store")
-    return snapshots.merge_into(spark, root, rescored, ["doc_id"])
+    return keyed_store.upsert(spark, root, rescored, ["doc_id"])
 
 
 RESCORE_STORED_HISTORY_SQL = (

@@ -11,7 +11,7 @@ from chatpulse.operators.payload import RECORD_FIELDS, parse_payload, with_event
 from chatpulse.operators.running import running_max_before
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import ensure_utc, work_dir
-from chatpulse.sinks import snapshots
+from chatpulse.sinks import keyed_store
 from chatpulse.sinks.batches import write_batch
 from chatpulse.sinks.console import print_lines
 from chatpulse.sources.topic import file_topic_batch, file_topic_stream
@@ -88,19 +88,19 @@ def debug_tee(spark: SparkSession, data_dir: str, out_dir: str | None = None, co
 
 def backfill(spark: SparkSession, topic: DataFrame, store_root: str, quarantine_root: str, lexicon) -> DataFrame:
     """Score a batch of topic records and merge them into the store on (partition, offset);
-    rejected records are merged into the quarantine the same way. Idempotent.
+    rejected records are merged into the quarantine the same way. Idempotent; only the buckets of
+    the stores that hold one of the records are rewritten.
 
-    Both merges read the scored records twice (keys for the anti join, rows for the union),
-    so they are persisted for the run: the topic is scanned and parsed once. A lost
+    Both upserts read the scored records more than once, so they are persisted for the run: the topic is scanned and parsed once. A lost
     executor's blocks are recomputed from the topic.
     """
     scored = score_records(topic, lexicon).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snapshots.merge_into(spark, quarantine_root, rejected(scored), KEY_COLUMNS)
-        merged = snapshots.merge_into(spark, store_root, accepted(scored), KEY_COLUMNS, ["event_date"])
+        keyed_store.upsert(spark, quarantine_root, rejected(scored), KEY_COLUMNS)
+        merged = keyed_store.upsert(spark, store_root, accepted(scored).select(*STORE_COLUMNS), KEY_COLUMNS)
     finally:
         scored.unpersist()
-    return merged.select(*STORE_COLUMNS)
+    return merged
 
 
 def backfill_store_from_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
