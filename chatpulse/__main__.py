@@ -13,7 +13,7 @@ import sys
 from chatpulse.plans import get_job, job_names
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import build_session
-from chatpulse.sources.topic import file_topic_stream, kafka_topic_stream
+from chatpulse.sources.topic import BATCH_BYTES, BATCH_OFFSETS, file_topic_stream, kafka_topic_stream
 from chatpulse.streaming.scoring import index_writer
 from chatpulse.streaming.service import start_chat_service
 
@@ -30,11 +30,14 @@ def serve(argv: list[str]) -> int:
     parser.add_argument("--index-format", help="Spark format of a document index that replaces the store")
     parser.add_argument("--index-option", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--index-id-option", help="the index option that names the column with the document id")
+    parser.add_argument("--max-offsets", type=int, default=BATCH_OFFSETS, help="most records of a micro-batch from brokers")
+    parser.add_argument("--max-bytes", type=int, default=BATCH_BYTES, help="most bytes of a micro-batch from files; a larger file comes alone")
     parser.add_argument("--until-empty", action="store_true", help="stop when all present records are handled")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(master=args.master, app_name="chatpulse-service")
-    source = kafka_topic_stream(spark, args.brokers, args.topic) if args.brokers else file_topic_stream(spark, args.data_dir)
+    source = (kafka_topic_stream(spark, args.brokers, args.topic, max_offsets_per_trigger=args.max_offsets) if args.brokers
+              else file_topic_stream(spark, args.data_dir, max_bytes_per_trigger=args.max_bytes))
     index = args.index_format and index_writer(args.index_format, dict(o.split("=", 1) for o in args.index_option), args.index_id_option)
     start_chat_service(source, load_lexicon(spark, args.data_dir), args.output, index, args.brokers, args.scored_topic,
                        available_now=args.until_empty).awaitTermination()

@@ -72,3 +72,17 @@ def parse_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
 def with_event_time(df: DataFrame) -> DataFrame:
     """Add event_time parsed from the record's timestamp text (null when unparseable)."""
     return df.withColumn("event_time", event_time("timestamp"))
+
+
+WRAPPER = "json_payload"
+
+
+def unwrapped(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """The rows whose payload is an object that holds another one under `json_payload`, with that inner
+    object as their payload. A relay with a target field wraps records so."""
+    text = decoded(F.col(value_col))
+    holds_object = F.from_json(text, f"{WRAPPER} struct<any: string>", _PARSE_OPTIONS).getField(WRAPPER).isNotNull()
+    # A variant keeps the digits of decimals; the parser serves texts that a variant can't hold.
+    inner = F.coalesce(F.try_variant_get(F.try_parse_json(text), f"$.{WRAPPER}", "string"),
+                       F.from_json(text, f"{WRAPPER} string", _PARSE_OPTIONS).getField(WRAPPER))
+    return df.where(holds_object).withColumn(value_col, inner.cast("binary"))

@@ -20,7 +20,7 @@ from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import ensure_utc, work_dir
 from chatpulse.sources.landing import read_landing
 from chatpulse.sources.tables import read_stream_table, read_table
-from chatpulse.sources.topic import file_topic_stream
+from chatpulse.sources.topic import BATCH_BYTES, file_topic_stream
 from chatpulse.streaming.capture import start_capture_stream
 from chatpulse.streaming.dashboard import dashboard_from_partials, read_partials, start_dashboard_stream
 from chatpulse.streaming.scoring import (STORE_SCHEMA, accepted, read_quarantine, read_store, score_records,
@@ -40,11 +40,17 @@ def run_scoring(topic_stream: DataFrame, lexicon, out: str) -> None:
     query.awaitTermination()
 
 
+def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic in bounded micro-batches, for streams whose results don't depend on how it is split.
+    Streams with a watermark read it whole: a batch in another order would make records late."""
+    return file_topic_stream(spark, data_dir, max_bytes_per_trigger=BATCH_BYTES)
+
+
 def score_topic_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The document store after the whole topic was read as a stream and scored."""
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "score_topic_stream")
-    run_scoring(file_topic_stream(spark, data_dir), load_lexicon(spark, data_dir), out)
+    run_scoring(_backlog(spark, data_dir), load_lexicon(spark, data_dir), out)
     return read_store(spark, f"{out}/store")
 
 
@@ -52,7 +58,7 @@ def stream_reject_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     """Every topic record the scoring stream could not parse, with the reason and raw bytes."""
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "stream_reject_quarantine")
-    run_scoring(file_topic_stream(spark, data_dir), load_lexicon(spark, data_dir), out)
+    run_scoring(_backlog(spark, data_dir), load_lexicon(spark, data_dir), out)
     return read_quarantine(spark, f"{out}/quarantine")
 
 
@@ -66,7 +72,7 @@ def _scored_stream(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     lexicon = load_lexicon(spark, data_dir)
     if isinstance(lexicon, Lexicon):
         return score_records(file_topic_stream(spark, data_dir), lexicon).filter(F.col("reject_reason").isNull())
-    run_scoring(file_topic_stream(spark, data_dir), lexicon, f"{out}/scored")
+    run_scoring(_backlog(spark, data_dir), lexicon, f"{out}/scored")
     return spark.readStream.schema(STORE_SCHEMA).parquet(f"{out}/scored/store")
 
 
@@ -93,7 +99,7 @@ def stream_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "stream_dashboard")
     lexicon = load_lexicon(spark, data_dir)
-    start_dashboard_stream(file_topic_stream(spark, data_dir), lambda topic: accepted(score_records(topic, lexicon)),
+    start_dashboard_stream(_backlog(spark, data_dir), lambda topic: accepted(score_records(topic, lexicon)),
                            f"{out}/partials", f"{out}/checkpoint").awaitTermination()
     return dashboard_from_partials(read_partials(spark, f"{out}/partials"))
 
@@ -133,7 +139,7 @@ def publish_scored_records(spark: SparkSession, data_dir: str, out_dir: str | No
     def each(batch: DataFrame, batch_id: int) -> None:
         publish_batch(score_records(batch, lexicon), batch_id, f"{out}/topic", bootstrap_servers, topic)
 
-    (file_topic_stream(spark, data_dir).writeStream.foreachBatch(each).option("checkpointLocation", f"{out}/checkpoint")
+    (_backlog(spark, data_dir).writeStream.foreachBatch(each).option("checkpointLocation", f"{out}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     messages = spark.read.schema("key binary, value binary").parquet(f"{out}/topic")
     return messages.select(F.from_json(F.col("value").cast("string"), PUBLISHED_SCHEMA).alias("r")).select("r.*")
@@ -172,7 +178,7 @@ def run_chat_service(spark: SparkSession, data_dir: str, out_dir: str | None = N
     many records came, were stored and were quarantined, and the last offset."""
     ensure_utc(spark)
     out = out_dir or work_dir(spark, "run_chat_service")
-    start_chat_service(file_topic_stream(spark, data_dir), load_lexicon(spark, data_dir), out, available_now=True).awaitTermination()
+    start_chat_service(_backlog(spark, data_dir), load_lexicon(spark, data_dir), out, available_now=True).awaitTermination()
     count = lambda rows, name: rows.groupBy("partition").agg(F.count(F.lit(1)).alias(name))
     came = read_table(spark, data_dir, "topic_records").groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"), F.max("offset").alias("last_offset"))

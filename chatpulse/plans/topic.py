@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatpulse.operators.payload import RECORD_FIELDS, parse_payload, with_event_time
+from chatpulse.operators.payload import NO_FIELDS, RECORD_FIELDS, parse_payload, unwrapped, with_event_time
 from chatpulse.operators.running import running_max_before
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.session import ensure_utc, work_dir
@@ -114,6 +114,31 @@ def backfill_store_from_topic(spark: SparkSession, data_dir: str, out_dir: str |
     return result
 
 
+def replay_wrapped(spark: SparkSession, store_root: str, quarantine_root: str, lexicon) -> DataFrame:
+    """Move the quarantined records that only a `json_payload` field around them made unreadable to the
+    store, scored like all others, and return them. What can't be read without it either stays."""
+    waiting = keyed_store.read_store(spark, quarantine_root).where(F.col("reason") == NO_FIELDS)
+    scored = score_records(unwrapped(waiting), lexicon)
+    recovered = accepted(scored).select(*STORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # In this order, a run that stops half way leaves every record in one of them at least.
+        keyed_store.upsert(spark, store_root, recovered, KEY_COLUMNS)
+        keyed_store.remove(spark, quarantine_root, recovered)
+        return keyed_store.read_store(spark, store_root, recovered.select(*KEY_COLUMNS))
+    finally:
+        recovered.unpersist()
+
+
+def recover_wrapped_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the store from the topic, then recover the records that the relay had wrapped in another
+    object. Returns the recovered ones; a second run on the same `out_dir` adds nothing."""
+    ensure_utc(spark)
+    out = out_dir or work_dir(spark, "recover_wrapped")
+    lexicon = load_lexicon(spark, data_dir)
+    backfill(spark, file_topic_batch(spark, data_dir), f"{out}/store", f"{out}/quarantine", lexicon)
+    return replay_wrapped(spark, f"{out}/store", f"{out}/quarantine", lexicon)
+
+
 WATERMARK_SECONDS = 600
 
 

@@ -86,19 +86,35 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
     manifest = read_manifest(spark, root) or {"version": 0, "keys": keys, "buckets": buckets, "folders": {}, "schema": updates.schema.jsonValue()}
     if manifest["keys"] != keys:
         raise ValueError(f"{root} is keyed by {manifest['keys']}, not {keys}")
-    columns, folder = [f["name"] for f in manifest["schema"]["fields"]], uuid.uuid4().hex
-    rows = updates = updates.select(*columns)
+    columns = [f["name"] for f in manifest["schema"]["fields"]]
+    rows, touched = updates.select(*columns), []
     if manifest["folders"]:
-        touched = _touched(updates, manifest)
+        touched = _touched(rows, manifest)
         if not touched:
             return _read(spark, root, manifest)
-        rows = _read(spark, root, manifest, touched).join(updates.select(*keys), keys, "left_anti").select(*columns).unionByName(updates)
+        rows = _read(spark, root, manifest, touched).join(rows.select(*keys), keys, "left_anti").select(*columns).unionByName(rows)
+    return _rewrite(spark, root, manifest, touched, rows)
+
+
+def remove(spark: SparkSession, root: str, gone: DataFrame) -> DataFrame | None:
+    """Remove the rows whose key is in `gone` and return the store; only their buckets are rewritten."""
+    manifest = read_manifest(spark, root)
+    touched = _touched(gone, manifest) if manifest else []
+    if not touched:
+        return manifest and _read(spark, root, manifest)
+    return _rewrite(spark, root, manifest, touched, _read(spark, root, manifest, touched).join(gone.select(*manifest["keys"]), manifest["keys"], "left_anti"))
+
+
+def _rewrite(spark: SparkSession, root: str, manifest: dict, touched: list[int], rows: DataFrame) -> DataFrame:
+    """Write `rows` as all that the touched buckets hold, then the manifest that says so."""
+    folder = uuid.uuid4().hex
     # The hint gathers each bucket into few files of even size.
-    (rows.withColumn(BUCKET, _bucket(keys, manifest["buckets"])).hint("rebalance", BUCKET)
+    (rows.withColumn(BUCKET, _bucket(manifest["keys"], manifest["buckets"])).hint("rebalance", BUCKET)
      .write.partitionBy(BUCKET).parquet(f"{root}/data/{folder}"))
     fs, path = filesystem(spark, f"{root}/data/{folder}")
     names = [s.getPath().getName() for s in fs.listStatus(path)]
     new = {n.removeprefix(f"{BUCKET}="): folder for n in names if n.startswith(f"{BUCKET}=")}
-    manifest = {**manifest, "version": manifest["version"] + 1, "folders": {**manifest["folders"], **new}}
+    kept = {b: f for b, f in manifest["folders"].items() if int(b) not in touched}
+    manifest = {**manifest, "version": manifest["version"] + 1, "folders": {**kept, **new}}
     _write_manifest(spark, root, manifest)
     return _read(spark, root, manifest)

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.sources.tables import SCHEMAS, read_stream_table, read_table
 
+#: What one micro-batch of a scoring stream reads at most, so that a backlog doesn't come at once.
+BATCH_BYTES, BATCH_OFFSETS = 64 << 30, 200_000_000
+
 TOPIC_COLUMNS = tuple(f.name for f in SCHEMAS["topic_records"].fields)
 
 
@@ -34,9 +37,9 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def file_topic_stream(spark: SparkSession, folder: str, name: str = "topic_records",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream topic records exported as Parquet files named `<name>.parquet` in `folder`."""
-    return read_stream_table(spark, folder, name, max_files_per_trigger).select(*TOPIC_COLUMNS)
+    return read_stream_table(spark, folder, name, max_files_per_trigger, max_bytes_per_trigger).select(*TOPIC_COLUMNS)
 
 
 def topic_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from chatpulse.plans import get_job
 from chatpulse.plans import topic as tp
 from chatpulse.plans.scoring import load_lexicon
 from chatpulse.sources.topic import file_topic_batch, topic_files_stream
-from chatpulse.streaming.scoring import read_store, score_records, store_batch
+from chatpulse.streaming.scoring import accepted, read_store, score_records, store_batch
 from tests.oracle import rows_of_spark
 
 
@@ -218,7 +218,7 @@ def test_compacted_store_equals_the_batches(spark, mid_dir, batch_store, tmp_pat
 
 def test_index_writer_appends_with_topic_position_as_id(spark, mid_dir, tmp_path):
     # Without an index connector on the classpath, the JSON file source stands in for one.
-    from chatpulse.streaming.scoring import accepted, index_writer
+    from chatpulse.streaming.scoring import index_writer
     scored = score_records(file_topic_batch(spark, mid_dir), load_lexicon(spark, mid_dir))
     path = str(tmp_path / "index")
     write = index_writer("json", {"path": path})
@@ -301,3 +301,15 @@ def test_service_command_resumes_and_accounts_for_every_record(spark, small_dir,
     ledger = st.run_chat_service(spark, small_dir, out).collect()
     assert ledger and all(r.records == r.stored + r.quarantined for r in ledger)
     assert rows_of_spark(read_store(spark, f"{out}/store")) == rows_of_spark(st.score_topic_stream(spark, small_dir, str(tmp_path / "s")))
+
+
+def test_backlog_is_read_in_bounded_batches(spark, small_dir, tmp_path):
+    from chatpulse.__main__ import main
+    spark.read.parquet(f"{small_dir}/topic_records.parquet").repartition(6).write.parquet(str(tmp_path / "topic_records.parquet"))
+    spark.read.parquet(f"{small_dir}/lexicon.parquet").write.parquet(str(tmp_path / "lexicon.parquet"))
+    sizes = [f.stat().st_size for f in (tmp_path / "topic_records.parquet").glob("*.parquet")]
+    out = str(tmp_path / "service")
+    assert main(["serve", str(tmp_path), out, "--until-empty", "--max-bytes", str(2 * max(sizes))]) == 0
+    batches = [name for name in os.listdir(f"{out}/store") if name.startswith("batch_id=")]
+    assert 3 <= len(batches) <= 6
+    assert rows_of_spark(read_store(spark, f"{out}/store")) == rows_of_spark(st.score_topic_stream(spark, small_dir, str(tmp_path / "s")))

@@ -5,11 +5,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from chatpulse.plans import topic as tp
-
 import datetime as dt
 import re
 
+from chatpulse.operators.payload import RECORD_FIELDS
+from chatpulse.plans import topic as tp
+from chatpulse.plans.scoring import load_lexicon
+from chatpulse.sources.topic import file_topic_batch
+
 FIELDS = ("username", "message", "timestamp", "channel")
 
 
@@ -183,3 +186,39 @@ def test_late_records_match_brute_force(spark, folder):
         assert got[key][:2] == want[key][:2], key
         if want[key][2] is not None:
             assert got[key][2] == pytest.approx(want[key][2], abs=1e-6)
+
+
+WRAPPED = [  # made-up payloads: what is recovered from each, or None
+    ('{"json_payload": {"username": "u", "message": "gg", "timestamp": "2026-03-02T12:00:00", "channel": "#a"}, "host": 1}', "gg"),
+    ('{"json_payload": {"message": 1.234567890123456789, "other": {}}}', "1.234567890123456789"),
+    ('{"json_payload": {"message": null, "Username": "x"}}', None),
+    ('{"json_payload": {"json_payload": {"message": "deep"}}}', None),
+    ('{"json_payload": "{\\"message\\": \\"text\\"}"}', None),
+    ('{"json_payload": [{"message": "list"}]}', None),
+    ('{"json_payload": 7}', None),
+    ('{"JSON_PAYLOAD": {"message": "case"}}', None),
+    ('{"json_payload": {"message": "cut"}', None),
+    ('[{"json_payload": {"message": "array"}}]', None),
+    ('{"json_payload": {"message": "inner"}, "message": "outer"}', "outer"),
+]
+
+
+def test_wrapped_records_are_recovered_once(spark, small_dir, tmp_path):
+    from chatpulse.sinks.keyed_store import read_store
+    topic = spark.createDataFrame([(0, n, text.encode()) for n, (text, _) in enumerate(WRAPPED)], "partition int, offset bigint, value binary")
+    store, quarantine, lexicon = str(tmp_path / "store"), str(tmp_path / "quarantine"), load_lexicon(spark, small_dir)
+    for _ in range(2):
+        tp.backfill(spark, topic, store, quarantine, lexicon)
+        assert {r.offset: r.message for r in tp.replay_wrapped(spark, store, quarantine, lexicon).collect()} == {0: "gg", 1: "1.234567890123456789"}
+        assert {r.offset: r.message for r in read_store(spark, store).collect()} == {n: want for n, (_, want) in enumerate(WRAPPED) if want}
+        assert {r.offset for r in read_store(spark, quarantine).collect()} == {n for n, (_, want) in enumerate(WRAPPED) if not want}
+    assert tp.replay_wrapped(spark, store, quarantine, lexicon).count() == 0
+
+
+def test_recovered_records_are_those_with_an_inner_object(spark, mid_dir):
+    rejected = tp.parse_chat_json(spark, mid_dir).where("reject_reason = 'no_fields'")
+    texts = rejected.join(file_topic_batch(spark, mid_dir), ["partition", "offset"]).select("partition", "offset", "value").collect()
+    inner = {(r.partition, r.offset): json.loads(bytes(r.value).decode("utf-8", "replace")).get("json_payload") for r in texts}
+    want = {k: v.get("message") for k, v in inner.items() if isinstance(v, dict) and any(v.get(f) is not None for f in RECORD_FIELDS)}
+    got = {(r.partition, r.offset): r.message for r in tp.recover_wrapped_records(spark, mid_dir).collect()}
+    assert want and got == want
