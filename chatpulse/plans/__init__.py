@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from chatpulse.plans import capture, dashboard, moderation, scoring, streams, topic
+from chatpulse.plans import capture, community, dashboard, moderation, rollups, scoring, streams, topic
 
-_MODULES = (scoring, dashboard, moderation, capture, topic, streams)
+_MODULES = (scoring, dashboard, community, rollups, moderation, capture, topic, streams)
 
 
 def job_names() -> list[str]:

@@ -22,6 +22,7 @@ from chatpulse.sources.landing import read_landing
 from chatpulse.sources.tables import read_stream_table, read_table
 from chatpulse.sources.topic import BATCH_BYTES, file_topic_stream
 from chatpulse.streaming.capture import start_capture_stream
+from chatpulse.streaming.corrections import latest_series, start_corrected_series
 from chatpulse.streaming.dashboard import dashboard_from_partials, read_partials, start_dashboard_stream
 from chatpulse.streaming.scoring import (STORE_SCHEMA, accepted, read_quarantine, read_store, score_records,
                                          start_scoring_stream, with_record_id)
@@ -85,6 +86,16 @@ def stream_windows_10m(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(series.schema).parquet(f"{out}/series").select("bucket_start", "unique_messages")
 
 
+def stream_corrected_10m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct texts and records with a text per closed 10-minute bucket, announced when it closes and
+    again whenever a late record changes it; the last announcement of each."""
+    ensure_utc(spark)
+    out = out_dir or work_dir(spark, "stream_corrected_10m")
+    records = lambda topic: with_event_time(parse_payload(topic)).where(F.col("reject_reason").isNull())
+    start_corrected_series(_backlog(spark, data_dir), records, out).awaitTermination()
+    return latest_series(spark, out)
+
+
 def stream_band_counts_10m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming sentiment heatmap: records per closed 10-minute bucket and band."""
     ensure_utc(spark)
