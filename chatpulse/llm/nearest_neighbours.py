@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +21,9 @@ from pyspark.sql.window import Window
 from chatpulse.llm.corpus import map_arrow, written
 from chatpulse.llm.vectors import matrix
 
+#: Pairs of vectors that are multiplied at once.
+PAIRS = 100_000
+
 
 @dataclass
 class Forest:
@@ -94,21 +98,27 @@ def fit_forest(sample: np.ndarray, trees: int, leaf_rows: int, recall: float, k:
     return forest
 
 
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row by row, so that a pair has the same score in whichever leaf it meets."""
+    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+
+
 def _best_in_cell(k: int):
     def run(_, queries: pa.Table, rows: pa.Table) -> pa.Table:
         """The k best rows of one leaf for each query that visits it, with their exact cosines."""
         ids, found = rows.column("ids").combine_chunks(), []
         if len(rows) and len(queries):
-            points = matrix(rows.column("vector").combine_chunks())
+            points, first = matrix(rows.column("vector").combine_chunks()), pc.list_element(ids, 0).to_numpy()
             for part in queries.to_batches(max_chunksize=1024):
                 asked = matrix(part.column("vector"))
                 rough = _unit(asked) @ _unit(points).T
-                top = np.argsort(-rough, axis=1, kind="stable")[:, :k]
-                query = np.repeat(np.arange(len(asked)), top.shape[1])
-                a, b = asked[query], points[top.ravel()]
-                # Row by row, so that a pair has the same score in whichever leaf it meets.
-                score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
-                found.append(pa.table({"asked": part.column("asked").take(pa.array(query)), "ids": ids.take(pa.array(top.ravel())), "score": score}))
+                least = np.partition(rough, -k, axis=1)[:, -k] if len(points) > k else np.full(len(asked), -2.0)
+                # All that may be among the k best, equal ones included, is ordered by its exact score.
+                query, row = np.nonzero(rough >= least[:, None] - 1e-9)
+                score = np.concatenate([_cosines(asked[query[at:at + PAIRS]], points[row[at:at + PAIRS]]) for at in range(0, len(query), PAIRS)])
+                order = np.lexsort((first[row], -score, query))
+                order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+                found.append(pa.table({"asked": part.column("asked").take(pa.array(query[order])), "ids": ids.take(pa.array(row[order])), "score": score[order]}))
         return pa.concat_tables(found) if found else pa.table({"asked": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int64())), "score": pa.array([], pa.float64())})
     return run
 

@@ -53,3 +53,10 @@ def test_few_or_no_vectors(spark, points):
     assert nearest_neighbours(rows, rows, k=5).count() == 6 and nearest_neighbours(none, none).count() == 0
     whole = rows.selectExpr("vec_id", "transform(vector, x -> bigint(100 * x)) AS vector")
     assert exact_top_k(whole, whole, k=5).count() == 6 and exact_top_k(whole.where("false"), whole.where("false")).count() == 0
+
+
+def test_neighbours_of_one_direction_are_ranked_by_id(spark):
+    lengths = np.random.default_rng(2).permutation(40) + 1  # powers of two: every cosine is exactly 1
+    rows = usable(spark.createDataFrame([(i, [2.0**n, 0.0, 2.0**n, 0.0]) for i, n in enumerate(lengths.tolist())], "vec_id long, embedding array<double>"))
+    got = nearest_neighbours(rows.repartition(5), rows.where("vec_id % 20 = 0"), k=5).collect()
+    assert {(r.query_id, r.rank, r.vec_id) for r in got} == {(q, n + 1, i) for q in (0, 20) for n, i in enumerate([i for i in range(7) if i != q][:5])}
