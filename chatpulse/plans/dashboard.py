@@ -497,15 +497,21 @@ FROM (SELECT keyword, count(*) AS n FROM w WHERE band = 'toxic' GROUP BY keyword
 ORDER BY rank LIMIT 20"""
 
 
+TRACKED_WORDS, SKETCH_FANIN = 10_000, 100
+
+
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used words, estimated with a frequent-items sketch of bounded size.
 
-    Each task keeps at most 10,000 tracked words whatever the vocabulary, and sketches merge
-    across tasks; counts are estimates whose error shrinks with the tracked size.
+    Each task keeps at most TRACKED_WORDS words whatever the vocabulary. The tasks' sketches are
+    merged in stages, so no task gets more than some hundred of them; counts are estimates whose
+    error shrinks with the tracked size.
     """
-    kw = _docs(spark, data_dir, "message").select(F.explode(words("message")).alias("keyword"))
-    top = kw.agg(F.expr("approx_top_k(keyword, 10, 10000)").alias("top"))
-    items = top.select(F.inline("top")).toDF("keyword", "n")
+    kw = _docs(spark, data_dir, "message").select(F.explode(words("message")).alias("keyword"), F.spark_partition_id().alias("task"))
+    sketches = kw.groupBy("task").agg(F.expr(f"approx_top_k_accumulate(keyword, {TRACKED_WORDS})").alias("sketch"))
+    for group in (SKETCH_FANIN**2, SKETCH_FANIN, 1):
+        sketches = sketches.groupBy((F.col("task") % group).alias("task")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch"))
+    items = sketches.select(F.inline(F.expr("approx_top_k_estimate(sketch, 10)"))).toDF("keyword", "n")
     return top_k(items.withColumn("n", F.col("n").cast("bigint")), "keyword", "n", 10).select(
         "rank", "keyword", "n")
 

@@ -4,7 +4,7 @@ the document store."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.operators.payload import NO_FIELDS, RECORD_FIELDS, parse_payload, unwrapped, with_event_time
@@ -148,28 +148,23 @@ def late_records_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFra
 
     A record is late when its event time is more than 10 minutes below the newest event time
     among records with an earlier broker timestamp: the records a 10-minute watermark drops.
-    The newest earlier event time is a running maximum in broker order, computed per broker
-    minute (a window inside each minute) plus the maximum of all earlier minutes (a
-    one-row-per-minute table, itself scanned per day), so no single task orders the whole
-    topic.
+    The newest earlier event time is a running maximum over one row per broker timestamp, taken
+    within hours and over the hours, so no task orders the whole topic or a burst of records.
+    The topic is parsed once; what is needed of each record is written and read again.
     """
     ensure_utc(spark)
     topic = file_topic_batch(spark, data_dir).select("timestamp", "value").withColumnRenamed(
         "timestamp", "broker_time")
-    recs = (with_event_time(parse_payload(topic))
-            .filter(F.col("reject_reason").isNull() & F.col("event_time").isNotNull())
-            .select(F.unix_micros("broker_time").alias("broker_us"), "event_time", "channel")
-            .withColumn("minute", F.floor(F.col("broker_us") / 60_000_000)))
-    within = Window.partitionBy("minute").orderBy("broker_us").rangeBetween(Window.unboundedPreceding, -1)
-    per_minute = recs.groupBy("minute").agg(F.max("event_time").alias("minute_max"))
-    # Newest event time of all earlier minutes, per day block so no task orders every minute.
-    earlier = running_max_before(per_minute, "minute", "minute_max", "before",
-                                 F.floor(F.col("minute") / 1440)).select("minute", "before")
-    newest = F.greatest(F.max("event_time").over(within), F.col("before"))
-    lateness = (F.unix_micros(newest) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    # One row per broker minute: adaptive execution broadcasts it when its measured size is
-    # small and shuffles it otherwise.
-    flagged = (recs.join(earlier, "minute")
+    parsed = (with_event_time(parse_payload(topic))
+              .filter(F.col("reject_reason").isNull() & F.col("event_time").isNotNull())
+              .select(F.unix_micros("broker_time").alias("broker_us"), "event_time", "channel"))
+    path = work_dir(spark, "late_records")
+    parsed.write.parquet(path)
+    recs = spark.read.schema(parsed.schema).parquet(path)
+    arrivals = recs.groupBy("broker_us").agg(F.max("event_time").alias("newest"))
+    before = running_max_before(arrivals, "broker_us", "newest", "before", F.floor(F.col("broker_us") / 3_600_000_000))
+    lateness = (F.unix_micros("before") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    flagged = (recs.join(before.select("broker_us", "before"), "broker_us")
                .withColumn("lateness", lateness)
                .withColumn("late", F.coalesce(F.col("lateness") > WATERMARK_SECONDS, F.lit(False))))
     return (flagged.groupBy(F.lower("channel").alias("channel"), F.to_date("event_time").alias("day"))
