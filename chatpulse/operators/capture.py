@@ -69,8 +69,25 @@ def accepted_records(classified: DataFrame) -> DataFrame:
     return to_records(classified.filter(F.col("reject_reason").isNull()))
 
 
-def encode_records(records: DataFrame, *more: str) -> DataFrame:
+def encode_records(records: DataFrame, *more: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """key (null) and value: UTF-8 JSON with the four record keys (and columns in `more`), nulls
-    written as null, as the relay publishes chat records."""
+    written as null, as the relay publishes chat records. Columns in `keep` stay beside them."""
     body = F.to_json(F.struct(*[F.col(c) for c in (*RECORD_COLUMNS, *more)]), {"ignoreNullFields": "false"})
-    return records.select(F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"))
+    return records.select(F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"), *keep)
+
+
+POSITION_HEADER = "topic-position"
+
+
+def with_position_header(messages: DataFrame, partition: str = "partition", offset: str = "offset") -> DataFrame:
+    """Add the Kafka message header that names the topic record a message was made from, as
+    "<partition>-<offset>": readers know by it what was published twice."""
+    position = F.encode(F.concat_ws("-", F.col(partition).cast("string"), F.col(offset).cast("string")), "UTF-8")
+    return messages.withColumn("headers", F.array(F.struct(F.lit(POSITION_HEADER).alias("key"), position.alias("value"))))
+
+
+def header_position(headers: str = "headers") -> F.Column:
+    """The struct (partition, offset) that with_position_header wrote; null without such a header."""
+    own = F.get(F.filter(headers, lambda h: h.getField("key") == POSITION_HEADER), F.lit(0)).getField("value").cast("string")
+    parts = F.split(own, "-")
+    return F.when(own.isNotNull(), F.struct(F.get(parts, F.lit(0)).cast("int").alias("partition"), F.get(parts, F.lit(1)).cast("long").alias("offset")))

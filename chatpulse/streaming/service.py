@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chatpulse.operators.capture import encode_records
+from chatpulse.operators.capture import encode_records, with_position_header
 from chatpulse.operators.lexicon import Lexicon
 from chatpulse.sinks.batches import batch_folder, write_batch
 from chatpulse.streaming.scoring import accepted, score_records, store_batch
@@ -14,8 +14,10 @@ from chatpulse.streaming.scoring import accepted, score_records, store_batch
 def publish_batch(scored: DataFrame, batch_id: int, root: str, brokers: str | None = None,
                   topic: str = "scored-messages") -> None:
     """Write a micro-batch's accepted records as keyless JSON messages below `root`, where a retried
-    batch overwrites its own, and send them to a Kafka topic where brokers are given."""
-    messages = encode_records(accepted(scored), "sentiment_score")
+    batch overwrites its own, and send them to a Kafka topic where brokers are given. Kafka gets the
+    messages of a retried batch again; a header with each one's topic position lets readers drop these
+    (see streaming.subscriber)."""
+    messages = with_position_header(encode_records(accepted(scored), "sentiment_score", keep=("partition", "offset"))).drop("partition", "offset")
     write_batch(messages, root, batch_id)
     if brokers:
         (scored.sparkSession.read.schema(messages.schema).parquet(batch_folder(root, batch_id)).write.format("kafka")
