@@ -118,7 +118,9 @@ def replay_wrapped(spark: SparkSession, store_root: str, quarantine_root: str, l
     """Move the quarantined records that only a `json_payload` field around them made unreadable to the
     store, scored like all others, and return them. What can't be read without it either stays."""
     waiting = keyed_store.read_store(spark, quarantine_root).where(F.col("reason") == NO_FIELDS)
-    scored = score_records(unwrapped(waiting), lexicon)
+    # Kept before they are scored: the scorer refers to the payload many times over.
+    inner = unwrapped(waiting).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = score_records(inner, lexicon)
     recovered = accepted(scored).select(*STORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # In this order, a run that stops half way leaves every record in one of them at least.
@@ -127,6 +129,7 @@ def replay_wrapped(spark: SparkSession, store_root: str, quarantine_root: str, l
         return keyed_store.read_store(spark, store_root, recovered.select(*KEY_COLUMNS))
     finally:
         recovered.unpersist()
+        inner.unpersist()
 
 
 def recover_wrapped_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
