@@ -51,10 +51,11 @@ def classify(cands: DataFrame) -> DataFrame:
         .when(F.col("arguments").isNull() | (F.size("arguments") == 0), F.lit(NO_BODY)))
 
 
-def to_records(accepted: DataFrame) -> DataFrame:
+def to_records(accepted: DataFrame, *keep: str) -> DataFrame:
     """username (source up to its first "!"), message (first argument as stored), timestamp
-    (receipt time text in UTC) and channel (registry spelling)."""
+    (receipt time text in UTC) and channel (registry spelling); columns in `keep` stay before them."""
     return accepted.select(
+        *keep,
         sender_nick("source").alias("username"),
         message_body("arguments").alias("message"),
         receipt_time_text("received_at").alias("timestamp"),
@@ -69,6 +70,19 @@ def accepted_records(classified: DataFrame) -> DataFrame:
     return to_records(classified.filter(F.col("reject_reason").isNull()))
 
 
+def once_per_event(classified: DataFrame) -> DataFrame:
+    """event_id, the record columns and taken: one record for each chat event that was delivered well
+    at least once, made from its first such delivery.
+
+    `classified` has delivery_id, event_id and relay_status (the HTTP status of the relay's answer, null
+    when none came). taken counts the deliveries whose record the relay took; 0 is a lost message."""
+    good = classified.where(F.col("reject_reason").isNull())
+    first = F.min(F.struct("received_at", "delivery_id", "source", "arguments", "registry_channel")).alias("first")
+    events = good.groupBy("event_id").agg(first, F.count(F.when(F.col("relay_status") < 400, 1)).alias("taken"))
+    rows = events.select("event_id", "taken", "first.*")
+    return to_records(rows, "event_id", "taken").select("event_id", *RECORD_COLUMNS, "taken")
+
+
 def encode_records(records: DataFrame, *more: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """key (null) and value: UTF-8 JSON with the four record keys (and columns in `more`), nulls
     written as null, as the relay publishes chat records. Columns in `keep` stay beside them."""
@@ -76,6 +90,7 @@ def encode_records(records: DataFrame, *more: str, keep: tuple[str, ...] = ()) -
     return records.select(F.lit(None).cast("binary").alias("key"), F.encode(body, "UTF-8").alias("value"), *keep)
 
 
+EVENT_HEADER = "event-id"
 POSITION_HEADER = "topic-position"
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from chatpulse.functions.text import words
 
 
-def verdicts(labels: DataFrame) -> DataFrame:
-    """doc_id, verdict: per document, the label with the latest labelled_at among those with a
-    toxic value; on a tie toxic (1) wins.
+def latest_verdicts(labels: DataFrame) -> DataFrame:
+    """doc_id, verdict, judged_at: per document, the label with the latest labelled_at among those
+    with a toxic value; on a tie toxic (1) wins.
 
     Time and verdict are packed into one integer, microseconds * 2 + verdict, whose maximum
     is the latest label with 1 ahead of 0 at equal times. A max over a bigint runs as a hash
@@ -20,7 +20,13 @@ def verdicts(labels: DataFrame) -> DataFrame:
     return (labels.filter(F.col("toxic").isNotNull() & F.col("labelled_at").isNotNull())
             .groupBy("doc_id")
             .agg(F.max(packed).alias("__latest"))
-            .select("doc_id", F.pmod(F.col("__latest"), F.lit(2)).cast("int").alias("verdict")))
+            .select("doc_id", F.pmod(F.col("__latest"), F.lit(2)).cast("int").alias("verdict"),
+                    F.timestamp_micros(F.shiftright("__latest", 1)).alias("judged_at")))
+
+
+def verdicts(labels: DataFrame) -> DataFrame:
+    """doc_id, verdict: the latest verdict on each document."""
+    return latest_verdicts(labels).select("doc_id", "verdict")
 
 
 def conflicting_labels(labels: DataFrame) -> DataFrame:

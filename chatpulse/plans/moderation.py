@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.bands import TOXIC
+from chatpulse.operators.calibration import fit_falling, with_probability
 from chatpulse.operators.moderation import apply_naive_bayes, conflicting_labels, fit_naive_bayes, verdicts
-from chatpulse.operators.stored import stored_messages, with_band
+from chatpulse.operators.stored import channel_key, stored_messages, with_band
 from chatpulse.plans.scoring import score_text
-from chatpulse.session import work_dir
+from chatpulse.session import ensure_utc, work_dir
 from chatpulse.sinks import snapshots
+from chatpulse.sinks.judged_store import apply_labels, read_judged, store_documents
 from chatpulse.sources.tables import read_table
 
 VERDICTS_SQL = """
@@ -178,3 +180,44 @@ def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = F.col("toxic_n") * F.col("clean_n")
     return both.select("scorer", F.coalesce("toxic_n", F.lit(0)).alias("toxic_n"), F.coalesce("clean_n", F.lit(0)).alias("clean_n"),
                        F.when(pairs > 0, F.col("won") / pairs).alias("separation"))
+
+
+def store_moderator_verdicts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the stored messages into a document store, then moderators' labels day by day, as they
+    come in; returns the store with the verdict on each document and when it was given."""
+    ensure_utc(spark)
+    root = store_root or work_dir(spark, "judged_store")
+    docs = read_table(spark, data_dir, "sentiment_docs")
+    store_documents(spark, root, stored_messages(docs, *docs.columns[1:]))
+    labels = read_table(spark, data_dir, "moderation_labels").withColumn("day", F.to_date("labelled_at"))
+    for row in labels.where("toxic IS NOT NULL AND day IS NOT NULL").select("day").distinct().orderBy("day").collect():
+        apply_labels(spark, root, labels.where(F.col("day") == row.day))
+    return read_judged(spark, root)
+
+
+STORE_MODERATOR_VERDICTS_SQL = """
+WITH s AS (SELECT DISTINCT doc_id, username, message, timestamp, channel, sentiment_score FROM sentiment_docs),
+v AS (SELECT doc_id, max(struct_pack(l := labelled_at, t := toxic)) AS last
+      FROM moderation_labels WHERE toxic IS NOT NULL GROUP BY doc_id)
+SELECT s.*, v.last.t AS verdict, v.last.l AS judged_at FROM s LEFT JOIN v USING (doc_id)"""
+
+
+def expected_toxicity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How toxic each channel and the whole chat (channel null) are by the toxic band, and by the
+    chance, learned from moderators' verdicts, that a message with such a score is found toxic.
+
+    The fitted function is saved below `model_dir` (a new folder below the shared one by default)."""
+    judged = verdicts(read_table(spark, data_dir, "moderation_labels"))
+    labelled = (stored_messages(_judged_rows(spark, data_dir, judged), "sentiment_score").where("sentiment_score IS NOT NULL")
+                .join(judged, "doc_id").select(F.col("sentiment_score").cast("double").alias("score"), "verdict"))
+    model = fit_falling(labelled, "score", "verdict")
+    if model is not None:
+        model.save(model_dir or work_dir(spark, "expected_toxicity"))
+    docs = with_band(stored_messages(read_table(spark, data_dir, "sentiment_docs"), "channel", "sentiment_score")).where("score IS NOT NULL")
+    # Many messages share a score: the function is applied once for each score of a channel.
+    per = docs.groupBy(channel_key().alias("channel"), "score", "band").agg(F.count("*").alias("n"))
+    totals = with_probability(per, model, "score", "p").rollup("channel").agg(
+        F.grouping("channel").alias("all"), F.sum("n").alias("scored"),
+        (F.coalesce(F.sum(F.when(F.col("band") == TOXIC, F.col("n"))), F.lit(0)) / F.sum("n")).alias("toxic_share"),
+        (F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("expected_share"))
+    return totals.where("all = 1 OR channel IS NOT NULL").drop("all")

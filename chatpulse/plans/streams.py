@@ -24,6 +24,7 @@ from chatpulse.sources.topic import BATCH_BYTES, file_topic_stream
 from chatpulse.streaming.capture import start_capture_stream
 from chatpulse.streaming.corrections import latest_series, start_corrected_series
 from chatpulse.streaming.dashboard import dashboard_from_partials, read_partials, start_dashboard_stream
+from chatpulse.streaming.incidents import present_incidents, start_incident_reports
 from chatpulse.streaming.scoring import (STORE_SCHEMA, accepted, read_quarantine, read_store, score_records,
                                          start_scoring_stream, with_record_id)
 from chatpulse.streaming.service import publish_batch, start_chat_service
@@ -96,6 +97,16 @@ def stream_corrected_10m(spark: SparkSession, data_dir: str, out_dir: str | None
     return latest_series(spark, out)
 
 
+def stream_toxic_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Runs of toxic messages in each channel: when each began and ended, how many messages and users it
+    had and its worst score. Moderators see an incident while it lasts; late records correct it."""
+    ensure_utc(spark)
+    out = out_dir or work_dir(spark, "stream_toxic_incidents")
+    lexicon = load_lexicon(spark, data_dir)
+    start_incident_reports(_backlog(spark, data_dir), lambda topic: accepted(score_records(topic, lexicon)), out).awaitTermination()
+    return present_incidents(spark, out)
+
+
 def stream_band_counts_10m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming sentiment heatmap: records per closed 10-minute bucket and band."""
     ensure_utc(spark)

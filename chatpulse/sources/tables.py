@@ -18,6 +18,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("arguments", T.ArrayType(T.StringType())),
         T.StructField("received_at", T.TimestampType()),
     ]),
+    "event_deliveries": T.StructType([
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("target", T.StringType()),
+        T.StructField("arguments", T.ArrayType(T.StringType())),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("relay_status", T.IntegerType()),
+    ]),
     "topic_records": T.StructType([
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("chat_events", "topic_records", "sentiment_docs", "moderation_labels", "lexicon",
-          "channels", "documents")
+          "channels", "documents", "event_deliveries")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

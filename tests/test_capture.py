@@ -77,3 +77,29 @@ def test_entry_bands_sum_to_records(spark, mid_dir):
     total = out.agg(F.sum("n")).first()[0]
     assert total == cp.capture_chat_events(spark, mid_dir).count()
     assert out.agg(F.sum("share")).first()[0] == pytest.approx(1.0)
+
+
+def test_each_event_once_matches_sql(spark, folder, tmp_path):
+    assert_same(cp.capture_each_event_once(spark, folder, str(tmp_path)), duck(folder), cp.CAPTURE_EACH_EVENT_ONCE_SQL)
+
+
+def test_lost_messages_are_published_once(spark, mid_dir, tmp_path, monkeypatch):
+    out = str(tmp_path)
+    write = cp.upsert
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped before the ids were noted")
+    monkeypatch.setattr(cp, "upsert", stopped)
+    with pytest.raises(RuntimeError):
+        cp.capture_each_event_once(spark, mid_dir, out)
+    monkeypatch.setattr(cp, "upsert", write)
+    for _ in range(2):
+        events = cp.capture_each_event_once(spark, mid_dir, out)
+        lost = sorted(r.event_id for r in events.where("taken = 0").collect())
+        sent = spark.read.parquet(f"{out}/topic")
+        assert lost and sorted(r.event_id for r in sent.collect()) == lost
+    assert sent.where("key IS NOT NULL").isEmpty()
+    one = sent.first()
+    want = events.where(F.col("event_id") == one.event_id).first()
+    assert json.loads(bytes(one.value)) == {c: want[c] for c in ("username", "message", "timestamp", "channel")}
+    assert {r.reject_reason for r in spark.read.parquet(f"{out}/quarantine/v=1").collect()} == {"no_source", "no_body"}
