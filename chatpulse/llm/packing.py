@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -131,6 +131,12 @@ def _packed(pieces: DataFrame, level: int, size: int, shard_pieces: int, islands
     return solved.join(best, ["shard", "island"]).select("shard", "piece_id", "length", F.col("solution").alias("bin"))
 
 
+def sequence_number(level: str, shard: str, place: str) -> Column:
+    """One number for a level (below 2**12), a shard (below 2**34) and a bin's place in it (below 2**17),
+    so that no two sequences share it."""
+    return F.shiftleft(F.shiftleft(F.col(level).cast("long"), 34) + F.col(shard), 17) + F.col(place)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 1) -> DataFrame:
     """doc_id, piece (from 0), start, length, ids_crc32 of every document's ids, closed by `end_id`
     and cut only where they exceed `size`."""
@@ -183,6 +189,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_i
     for more in placed[1:]:
         sequences = sequences.unionByName(more)
     within = Window.partitionBy("sequence_id").orderBy("piece_id")
-    sequences = (sequences.select("piece_id", "length", F.xxhash64("level", "shard", "bin").alias("sequence_id"))
+    sequences = (sequences.select("piece_id", "length", sequence_number("level", "shard", "bin").alias("sequence_id"))
                  .withColumn("offset", F.sum("length").over(within) - F.col("length")))
     return pieces.join(sequences.drop("length"), "piece_id").drop("piece_id")
