@@ -87,7 +87,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text"), F.lit("")).alias("text"))
     lines = written(_hashed_lines(rows.where("doc_id is not null"), min_chars), "line_dedup")
-    repeated = _tally(lines, batches).where(F.col("n_docs") >= min_docs)
+    # Written first: a join with a table, unlike one with an aggregate, is split where one line is very common.
+    repeated = written(_tally(lines, batches).where(F.col("n_docs") >= min_docs), "line_dedup")
     dropped = (lines.join(repeated, KEY).where("doc_id != keeper")
                .groupBy("doc_id", "version").agg(F.collect_set("place").alias("dropped")))
     found = rows.withColumn("version", F.xxhash64("text")).join(dropped, ["doc_id", "version"], "left").withColumn("lines", _lines(F.col("text")))
