@@ -26,12 +26,19 @@ from chatpulse.llm.shingles import window_hashes, word_hashes
 PERIOD, COVER = 7, (0, 1, 3)
 #: Text bytes that a slot holds on average.
 SLOT_BYTES = 12 << 20
+ID_PRIME = 2**31 - 1
 MESSAGES = "slot int, answer boolean, hashes binary, doc_ids binary"
 
 
 def _slot_of(doc_id, slots: int):
-    """The slot of a document; the same arithmetic for columns and for arrays."""
-    return doc_id % 2**31 * 40503 // 256 % slots
+    """The slot of a document; dealt() does the same arithmetic on columns. The remainder by a prime
+    depends on all bits of an id, so ids that share their low bits spread too."""
+    return doc_id % ID_PRIME * 40503 // 256 % slots
+
+
+def dealt(docs: DataFrame, slots: int) -> DataFrame:
+    """The documents with the slot that each belongs to."""
+    return docs.withColumn("slot", F.pmod(F.floor(F.pmod("doc_id", F.lit(ID_PRIME)) * 40503 / 256), F.lit(slots)).cast("int"))
 
 
 def _messages(slot: np.ndarray, answer: bool, hashes: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
@@ -153,8 +160,7 @@ def dedup_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         for batch in small_batches(batches):
             yield from remove(pa.Table.from_batches([batch]), nothing).to_batches()
 
-    dealt = docs.withColumn("slot", F.pmod(F.floor(F.pmod("doc_id", F.lit(2**31)) * 40503 / 256), F.lit(slots)).cast("int"))
-    grouped = dealt.groupBy("slot")
+    grouped = dealt(docs, slots).groupBy("slot")
     anchors = docs.mapInArrow(ask_anchors, MESSAGES).groupBy("slot").applyInArrow(_answers(slots, originals=True), MESSAGES)
     windows = (grouped.cogroup(anchors.groupBy("slot")).applyInArrow(ask_windows, MESSAGES)
                .groupBy("slot").applyInArrow(_answers(slots, originals=False), MESSAGES))

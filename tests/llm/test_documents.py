@@ -47,6 +47,14 @@ def test_repeated_passages_without_id_stay_where_they_are(spark, documents):
     assert sorted(r.kept for r in found) == sorted(f"some words {i}" for i in range(40)) and len({r.task for r in found}) > 1
 
 
+def test_documents_spread_over_slots_whatever_their_ids(spark):
+    # Ids as monotonically_increasing_id gives them, with 50 rows in a partition; small, large and negative ones.
+    ids = [part * 2**33 + row for part in range(400) for row in range(50)] + [-1, -2**63, 2**63 - 1, 2**31 - 1]
+    found = substring_dedup.dealt(spark.createDataFrame([(i,) for i in ids], "doc_id long"), 100).collect()
+    assert [r.slot for r in found] == substring_dedup._slot_of(np.array(ids), 100).tolist()
+    assert np.bincount([r.slot for r in found], minlength=100).max() < 3 * len(ids) / 100
+
+
 def test_repeated_lines(spark, documents):
     texts = corpus()
     key = lambda x: re.sub("[A-Z]", lambda m: m[0].lower(), x.strip(" \t\n\x0b\x0c\r"))
@@ -139,6 +147,13 @@ def test_packing(spark, documents):
     assert len(filled) <= 1.05 * total / 64 + 1
 
 
+def test_sequence_numbers_differ(spark):
+    sides = [(0, 1, 2**12 - 1), (0, 1, 2**34 - 1), (0, 1, 2**17 - 1)]
+    rows = [(a, b, c) for a in sides[0] for b in sides[1] for c in sides[2]]
+    found = spark.createDataFrame(rows, "level int, shard long, bin long").select(packing.sequence_number("level", "shard", "bin")).collect()
+    assert len(set(found)) == len(rows) and min(found)[0] == 0
+
+
 def test_packing_ends_with_room_that_nothing_fills(spark, documents, monkeypatch):
     packed, levels = packing._packed, []
 
