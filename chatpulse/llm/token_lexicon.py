@@ -28,6 +28,9 @@ from chatpulse.sinks.paths import filesystem
 #: Lead bytes of characters outside the Latin letters, among which Unicode has white space.
 OTHER_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+#: Bytes of the longest piece in the lexicon. A text without spaces is one piece, however long.
+LONGEST_ENTRY = 64
+
 
 def pieces_of(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each single space that stands between two visible characters.
@@ -146,9 +149,10 @@ def _byte_table(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_pieces(docs: DataFrame, limit: int) -> list[str]:
-    """The `limit` most frequent pieces over all texts, ties in alphabetical order."""
+    """The `limit` most frequent pieces of at most LONGEST_ENTRY bytes over all texts, ties in alphabetical order."""
     def counts(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = pc.value_counts(pieces_of(batch.column("text"))[0])
+        pieces = pieces_of(batch.column("text"))[0]
+        found = pc.value_counts(pieces.filter(pc.less_equal(pc.binary_length(pieces), LONGEST_ENTRY)))
         return pa.RecordBatch.from_arrays([found.field(0).cast(pa.string()), found.field(1)], names=["piece", "n"])
 
     counted = written(map_arrow(docs.select("text"), counts, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))

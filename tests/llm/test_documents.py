@@ -181,6 +181,11 @@ def test_token_round_trip(spark, documents):
         assert r.decoded == model.decode(ids, skip_special_tokens=False)
 
 
+def test_lexicon_takes_short_pieces_only(spark, documents):
+    texts = {i: t for i, t in enumerate(["漢字" * 20_000, "漢字" * 20_000, "a bc a", "x" * 64, "x" * 65])}
+    assert sorted(token_lexicon.frequent_pieces(documents(texts), 100)) == [" a", " bc", "a", "x" * 64]
+
+
 def test_lexicon_finds_its_pieces_only():
     import pyarrow as pa
     entries = {w.encode(): [n, n + 1][:1 + n % 2] for n, w in enumerate(["a", "ab", "abc", "b", "bc", "tops", "stops", "top"])}
