@@ -1,7 +1,8 @@
 """Packing documents into training sequences of a fixed length with a grouping genetic algorithm.
 
 A solution is a set of bins. Crossover takes the fullest bins of one parent whole into the other,
-drops the other's bins that hold any of the same pieces and packs what these displaced by best fit.
+drops the other's bins that hold any of the same pieces and packs what these displaced: first in exchange
+for shorter pieces of the bins that stayed, then by best fit.
 The corpus is dealt into shards of some thousand pieces. Each shard is worked on by several
 islands, which exchange their best solutions between epochs. The bins that a shard could not fill
 are opened again and packed together with those of the other shards, as long as this saves bins.
@@ -9,8 +10,11 @@ are opened again and packed together with those of the other shards, as long as
 
 from __future__ import annotations
 
+import bisect
+import heapq
 import zlib
 from collections.abc import Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +59,27 @@ def fitness(lengths: list[int], bins: Bins, size: int) -> tuple[int, float]:
     return len(bins), -sum((sum(lengths[p] for p in b) / size) ** 2 for b in bins)
 
 
+def exchange(lengths: list[int], bins: Bins, displaced: list[int], size: int) -> tuple[Bins, list[int]]:
+    """Give each bin with room a displaced piece for one or two of its own longest that are shorter, so
+    that it gets as full as one such exchange can make it. Also returns the pieces that are now displaced."""
+    loose = sorted((lengths[p], p) for p in displaced)
+    changed = []
+    for b in bins:
+        room, gain = size - sum(lengths[p] for p in b), 0
+        own = heapq.nlargest(8, b, key=lambda p: lengths[p]) if room and loose else []  # a bin may hold thousands of tiny pieces
+        for out in chain(combinations(own, 1), combinations(own, 2)):
+            gone = sum(lengths[p] for p in out)
+            at = bisect.bisect_right(loose, gone + room, key=lambda piece: piece[0]) - 1
+            if at >= 0 and loose[at][0] - gone > gain:
+                gain, best, taken = loose[at][0] - gone, out, at
+        if gain:
+            b = [p for p in b if p not in best] + [loose.pop(taken)[1]]
+            for p in best:
+                bisect.insort(loose, (lengths[p], p))
+        changed.append(b)
+    return changed, [p for _, p in loose]
+
+
 def cross(lengths: list[int], giver: Bins, taker: Bins, size: int, random: np.random.Generator) -> Bins:
     """The taker with some of the giver's well-filled bins."""
     fill = sorted(giver, key=lambda b: -sum(lengths[p] for p in b))
@@ -66,12 +91,25 @@ def cross(lengths: list[int], giver: Bins, taker: Bins, size: int, random: np.ra
             kept.append(b)
         else:
             displaced.extend(p for p in b if p not in moved)
+    kept, displaced = exchange(lengths, kept, displaced, size)
     return best_fit(lengths, sorted(displaced, key=lambda p: -lengths[p]), given + kept, size)
 
 
+def fewest_bins(lengths: list[int], size: int) -> int:
+    """A number of bins that no packing can go below. For any length up to half a bin, pieces of at
+    least this length fill only the room that longer ones leave them, or further bins."""
+    ordered = np.sort(np.asarray(lengths, np.int64))
+    total, half = np.append(0, np.cumsum(ordered)), np.searchsorted(ordered, size // 2, "right")
+    least = np.append(0, np.unique(ordered[:half]))
+    alone = np.searchsorted(ordered, size - least, "right")  # from here on, nothing of the length fits beside
+    room = (alone - half) * size - (total[alone] - total[half])
+    short = total[half] - total[np.searchsorted(ordered, least)]
+    return int((len(ordered) - half + np.maximum(0, -((room - short) // size))).max())
+
+
 def evolve(lengths: list[int], population: list[Bins], size: int, generations: int, random: np.random.Generator) -> list[Bins]:
     """Let a population improve, best first; ends early once no packing could use fewer bins."""
-    least = -(-sum(lengths) // size)
+    least = fewest_bins(lengths, size)
     ranked = sorted(population, key=lambda b: fitness(lengths, b, size))
     for _ in range(generations):
         if len(ranked[0]) <= least:
@@ -155,7 +193,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = 4096, end
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 1, shard_pieces: int = 8192,
-                   islands: int = 2, epochs: int = 2, generations: int = 3, people: int = 4) -> DataFrame:
+                   islands: int = 2, epochs: int = 2, generations: int = 6, people: int = 4) -> DataFrame:
     """tokenized_pieces with sequence_id and offset: which sequence of at most `size` ids a piece is
     in, and where, without gaps.
 
