@@ -116,7 +116,7 @@ def evolve(lengths: list[int], population: list[Bins], size: int, generations: i
             break
         children = []
         for _ in range(len(population)):
-            giver, taker = random.integers(0, len(ranked), 2)
+            giver, taker = random.permutation(max(len(ranked), 2))[:2] % len(ranked)  # two parents, where there are two
             children.append(cross(lengths, ranked[giver], ranked[taker], size, random))
         ranked = sorted(ranked + children, key=lambda b: fitness(lengths, b, size))[:len(population)]
     return ranked
