@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from chatpulse.llm import top_k_search
 from chatpulse.llm.nearest_neighbours import nearest_neighbours
 from chatpulse.llm.top_k_search import exact_top_k
 from chatpulse.llm.vectors import usable
@@ -37,6 +38,25 @@ def test_exact_top_k(spark, points, factor):
     assert {q: sorted(v) for q, v in got.items()} == {q: best((whole @ whole[q]).tolist(), q, 5) for q in range(0, 300, 50)}
 
 
+def test_exact_top_k_scores_all_pairs_once(spark, monkeypatch):
+    """The histograms need a part of the candidates only, and no pass copies the queries to every block."""
+    whole = np.random.default_rng(6).integers(-99, 99, (4000, 8))
+    whole[1000:1600] = whole[50]  # many copies, made up for this test
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(whole.tolist())], "vec_id long, vector array<long>")
+    passes, paired = [], top_k_search._paired
+
+    def counted(*blocks):
+        passes.append(paired(*blocks))
+        return passes[-1]
+    monkeypatch.setattr(top_k_search, "_paired", counted)
+    got = {}
+    for r in exact_top_k(rows, rows.where("vec_id % 50 = 0"), k=5, block_rows=128, share=16).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    assert {q: sorted(v) for q, v in got.items()} == {q: best((whole @ whole[q]).tolist(), q, 5) for q in range(0, 4000, 50)}
+    scored = [p.selectExpr("sum(size(q.vec_id) * size(c.vec_id))").first()[0] for p in passes]
+    assert scored[-1] == 80 * 4000 and sum(scored[:-1]) < 80 * 4000 / 2
+
+
 def test_nearest_neighbours(spark, points):
     rows = table(spark, points)
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
